@@ -31,6 +31,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], cou
     return out.select(*cols)
 
 
+def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row with the smallest ``order`` tuple, combined map-side like ``latest_per_key``."""
+    others = [c for c in df.columns if c not in keys and c not in order]
+    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])).alias("__best")
+    out = df.groupBy(*keys).agg(best)
+    return out.select(*[F.col(k) for k in keys], *[F.col(f"__best.{c}").alias(c) for c in df.columns if c not in keys])
+
+
 def range_bounds(df: DataFrame, split: Column, buckets: int) -> list:
     """Approximate quantile cut points of ``split`` (at most ``buckets - 1`` distinct values)."""
     if buckets <= 1:
