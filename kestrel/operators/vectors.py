@@ -17,21 +17,26 @@ Every search is an equi-join of queries with corpus rows on the cell id:
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from kestrel.functions.columns import squared_distance
 from kestrel.operators.windows import top_k_per_group
 
 
-def train_centers(corpus: DataFrame, vec: str, k: int, seed: int = 42, max_iter: int = 300) -> list[list[float]]:
+def train_centers(corpus: DataFrame, vec: str, k: int, seed: int = 42, max_iter: int = 300,
+                  init: str = "k-means||") -> list[list[float]]:
     """k-means centres of the corpus vectors (fewer when there are fewer distinct vectors)."""
     feats = corpus.select(array_to_vector(F.col(vec)).alias("features"))
     n_distinct = corpus.select(vec).distinct().limit(k).count()
-    model = KMeans(k=max(1, min(k, n_distinct)), seed=seed, maxIter=max_iter, tol=0.0).fit(feats)
+    model = KMeans(k=max(1, min(k, n_distinct)), seed=seed, maxIter=max_iter, tol=0.0, initMode=init).fit(feats)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
@@ -40,17 +45,30 @@ def centers_table(spark, centers: list[list[float]], id_name: str = "cell", vec_
 
 
 def nearest_center_index(vec: Column, centers: list[list[float]]) -> Column:
-    """Index of the nearest centre by squared distance, ties to the lower index (centres inlined as literals)."""
-    lits = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
-    dists = F.transform(lits, lambda c: squared_distance(vec, c))
-    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
+    """Index of the nearest centre by squared distance, ties to the lower index.
+
+    An Arrow-batched pandas UDF: each batch of vectors is one NumPy distance
+    matrix against the centres (a model-sized array shipped with the function).
+    """
+    c = np.asarray(centers, dtype=np.float64)
+    c_sq = (c * c).sum(axis=1)
+
+    @pandas_udf("int")
+    def nearest(v: pd.Series) -> pd.Series:
+        x = np.stack(v.to_numpy()).astype(np.float64)
+        d = (x * x).sum(axis=1)[:, None] - 2.0 * x @ c.T + c_sq[None, :]
+        exact = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2) if len(c) * x.shape[1] <= 4096 else d
+        return pd.Series(np.argmin(exact, axis=1).astype(np.int32))
+
+    return nearest(vec)
 
 
 def assign_cells(corpus: DataFrame, vec: str, centers: list[list[float]]) -> DataFrame:
     """Adds ``cell`` and ``center_dist`` (distance, not squared, to the cell centre)."""
     out = corpus.withColumn("cell", nearest_center_index(F.col(vec), centers))
-    lits = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
-    return out.withColumn("center_dist", F.sqrt(squared_distance(F.col(vec), F.element_at(lits, F.col("cell") + 1))))
+    table = F.broadcast(centers_table(corpus.sparkSession, centers, vec_name="__c"))  # nlist rows
+    out = out.join(table, "cell")
+    return out.withColumn("center_dist", F.sqrt(squared_distance(F.col(vec), F.col("__c")))).drop("__c")
 
 
 def cell_radii(assigned: DataFrame) -> DataFrame:
@@ -95,30 +113,53 @@ def exact_search(queries: DataFrame, qvec: str, assigned: DataFrame, vec: str, c
     return top_k_per_group(both, ["query_id"], [F.col("distance"), F.col("vec_id")], k)
 
 
-def pq_train(residuals: DataFrame, res: str, dim: int, m: int = 8, bits: int = 8, seed: int = 42) -> list[list[list[float]]]:
-    """Per sub-space k-means codebooks (2^bits sub-centres, fewer if fewer distinct sub-vectors)."""
+def pq_train(residuals: DataFrame, res: str, dim: int, m: int = 8, bits: int = 8, seed: int = 42,
+             max_iter: int = 25, parallelism: int = 4) -> list[list[list[float]]]:
+    """Per sub-space k-means codebooks (2^bits sub-centres, fewer if fewer distinct sub-vectors).
+
+    The m fits are independent Spark jobs and run from a few threads at once.
+    Codes only need each sub-vector's nearest sub-centre, so the fits start
+    from random sub-vectors and stop after ``max_iter`` Lloyd rounds.
+    """
     step = dim // m
-    books = []
-    for s in range(m):
+
+    def fit(s: int) -> list[list[float]]:
         sub = residuals.select(F.slice(F.col(res), s * step + 1, step).alias("v"))
-        books.append(train_centers(sub, "v", 2 ** bits, seed=seed))
-    return books
+        return train_centers(sub, "v", 2 ** bits, seed=seed, max_iter=max_iter, init="random")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fit, range(m)))
 
 
 def pq_encode(residuals: DataFrame, res: str, books: list[list[list[float]]]) -> Column:
     """Array of m codes: nearest sub-centre index per sub-vector (ties to the lower index)."""
-    step = len(books[0][0])
-    return F.array(*[nearest_center_index(F.slice(F.col(res), s * step + 1, step), b) for s, b in enumerate(books)])
+    mats = [np.asarray(b, dtype=np.float64) for b in books]
+    step = mats[0].shape[1]
+
+    @pandas_udf("array<int>")
+    def encode(v: pd.Series) -> pd.Series:
+        x = np.stack(v.to_numpy()).astype(np.float64)
+        codes = np.empty((x.shape[0], len(mats)), dtype=np.int32)
+        for s, m in enumerate(mats):
+            sub = x[:, s * step:(s + 1) * step]
+            codes[:, s] = np.argmin(((sub[:, None, :] - m[None, :, :]) ** 2).sum(axis=2), axis=1)
+        return pd.Series(list(codes))
+
+    return encode(F.col(res))
 
 
 def pq_decode(codes: Column, cell_center: Column, books: list[list[list[float]]]) -> Column:
     """Decoded vector: cell centre plus the concatenated sub-centres named by the codes."""
-    parts = []
-    for s, b in enumerate(books):
-        lits = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in b])
-        parts.append(F.element_at(lits, F.element_at(codes, s + 1) + 1))
-    offset = F.concat(*parts)
-    return F.zip_with(cell_center, offset, lambda a, b: a + b)
+    mats = [np.asarray(b, dtype=np.float64) for b in books]
+
+    @pandas_udf("array<double>")
+    def decode(c: pd.Series, centre: pd.Series) -> pd.Series:
+        k = np.stack(c.to_numpy()).astype(np.int64)
+        base = np.stack(centre.to_numpy()).astype(np.float64)
+        offset = np.concatenate([mats[s][k[:, s]] for s in range(len(mats))], axis=1)
+        return pd.Series(list(base + offset))
+
+    return decode(codes, cell_center)
 
 
 def near_pairs(assigned: DataFrame, vec: str, centers: DataFrame, radii: DataFrame, max_sq: float) -> DataFrame:
