@@ -84,7 +84,9 @@ FROM hotels
 def hotel_top_trigrams(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 most frequent three-word sequences of the cleaned descriptions (ties by trigram)."""
     clean = cleaned_descriptions(spark, tables).where(F.col("clean_text").isNotNull())
-    grams = clean.select(F.explode(text.ngrams(F.split("clean_text", " ", -1), 3)).alias("trigram"))
+    # Tokens get their own column first: the n-gram lambda reads it once per position.
+    tokens = clean.select(F.split("clean_text", " ", -1).alias("tokens"))
+    grams = tokens.select(F.explode(text.ngrams("tokens", 3)).alias("trigram"))
     counts = grams.groupBy("trigram").agg(F.count(F.lit(1)).alias("count"))
     top = windows.top_k(counts, [F.col("count").desc(), F.col("trigram").asc()], 20)
     return top.select("rank", "trigram", "count")
@@ -100,11 +102,11 @@ def hashed_term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
 def hotel_similarity_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """All hotel pairs with description cosine of at least 0.5 (plain TF-IDF over whitespace tokens)."""
     h = read_table(spark, tables, "hotels").where(F.col("description").isNotNull())
-    docs = h.select("hotel_id", text.remove_stop_words(text.whitespace_tokens("description"),
-                                                       text.HOTEL_STOP_WORDS).alias("tokens"))
-    counts = text.term_counts(docs, "hotel_id", "tokens")
+    tokens = text.remove_stop_words(text.whitespace_tokens("description"), text.HOTEL_STOP_WORDS)
+    counts = text.term_counts(h, "hotel_id", tokens)
     n = h.agg(F.count(F.lit(1)).alias("n"))
-    weights = text.tfidf(counts, "hotel_id", n, idf="plain")
+    # The weights feed three joins; storing them once cuts the lineage and avoids recomputing them.
+    weights = save_table(text.tfidf(counts, "hotel_id", n, idf="plain"), "hotel_plain_weights")
     pairs = text.cosine_pairs_at_least(weights, "hotel_id", 0.5)
     names = bounded_broadcast(h.select("hotel_id", "name"), 5_000_000)
     n1 = names.select(F.col("hotel_id").alias("id1"), F.col("name").alias("name1"))
@@ -115,9 +117,9 @@ def hotel_similarity_pairs(spark: SparkSession, tables: str) -> DataFrame:
 def description_weights(spark: SparkSession, tables: str) -> DataFrame:
     """Unit TF-IDF (+1 IDF) weights of 1- to 3-grams of cleaned descriptions, terms in at least 1% of hotels."""
     clean = cleaned_descriptions(spark, tables).where(F.col("clean_text").isNotNull())
-    tokens = F.filter(F.split("clean_text", " ", -1), lambda w: w != "")
-    docs = clean.select("hotel_id", text.ngram_range(tokens, 1, 3).alias("terms"))
-    counts = text.term_counts(docs, "hotel_id", "terms")
+    # Tokens get their own column first: the n-gram lambdas read it once per position.
+    tokens = clean.select("hotel_id", F.filter(F.split("clean_text", " ", -1), lambda w: w != "").alias("tokens"))
+    counts = text.term_counts(tokens, "hotel_id", text.ngram_range("tokens", 1, 3))
     n = clean.agg(F.count(F.lit(1)).alias("n"))
     return text.tfidf(counts, "hotel_id", n, idf="plus_one", min_df_share=0.01)
 
@@ -125,7 +127,7 @@ def description_weights(spark: SparkSession, tables: str) -> DataFrame:
 def hotel_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """For every hotel, the ten most similar other hotels by description, with names; the table is written."""
     weights = description_weights(spark, tables)
-    top = text.cosine_top_k(weights, "hotel_id", 10)
+    top = text.cosine_top_k_blocked(weights, "hotel_id", 10)
     names = bounded_broadcast(read_table(spark, tables, "hotels").select(
         F.col("hotel_id").alias("other_id"), F.col("name").alias("other_name")), 5_000_000)
     out = top.join(names, "other_id", "left").select("hotel_id", "rank", "other_id", "other_name", "score")

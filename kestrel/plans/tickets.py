@@ -49,8 +49,8 @@ def quota_allocate(requests: DataFrame, pools: DataFrame, key: str = "pool_id",
 
 def ticket_quota_batch(spark: SparkSession, tables: str) -> DataFrame:
     """First come, first served per pool by (ts, request_id), after dropping redeliveries."""
-    req = first_arrivals(read_table(spark, tables, "requests"))
-    out = quota_allocate(req, read_table(spark, tables, "pools"))
+    raw = read_table(spark, tables, "requests").select("request_id", "received_at", "pool_id", "user_id", "ts")
+    out = quota_allocate(first_arrivals(raw), read_table(spark, tables, "pools"))
     return out.select("request_id", "pool_id", "user_id", "ts", "position", "remaining", "granted")
 
 
@@ -66,7 +66,7 @@ FROM p LEFT JOIN pools USING (pool_id)
 
 def late_request_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per pool: requests, late ones (over 60 s), clock-skewed ones, redelivered ids and the largest delay."""
-    raw = read_table(spark, tables, "requests")
+    raw = read_table(spark, tables, "requests").select("request_id", "received_at", "pool_id", "ts")
     deliveries = raw.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_deliveries"))
     first = first_arrivals(raw).join(deliveries, "request_id")
     delay = seconds_between("ts", "received_at")

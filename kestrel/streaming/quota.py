@@ -2,9 +2,9 @@
 
 Each micro-batch goes through two steps:
 
-1. a stateful step keyed by ``request_id`` (Spark's state store, saved with
-   the query checkpoint): a request's first delivery passes — the earliest
-   ``received_at`` when several copies share a batch — and later
+1. a streaming aggregation keyed by ``request_id`` (Spark's state store,
+   saved with the query checkpoint): a request's first delivery passes — the
+   earliest ``received_at`` when several copies share a batch — and later
    redeliveries are dropped, across batches and restarts;
 2. a ``foreachBatch`` step that numbers each pool's new requests by
    ``(received_at, request_id)`` after the pool's served counter. Numbering is
@@ -20,13 +20,10 @@ granted twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     BooleanType,
     LongType,
@@ -44,10 +41,6 @@ REQUEST_SCHEMA = StructType([
     StructField("channel", StringType()), StructField("ts", TimestampNTZType()),
     StructField("received_at", TimestampNTZType()),
 ])
-FIRST_SCHEMA = StructType([
-    StructField("request_id", LongType()), StructField("pool_id", LongType()),
-    StructField("received_at", TimestampNTZType()),
-])
 GRANT_SCHEMA = StructType([
     StructField("request_id", LongType()), StructField("pool_id", LongType()),
     StructField("received_at", TimestampNTZType()), StructField("position", LongType()),
@@ -55,21 +48,19 @@ GRANT_SCHEMA = StructType([
 ])
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Passes a request's first delivery once; the state only remembers that it was seen."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    state.update((True,))
-    first = rows.sort_values("received_at", kind="stable").head(1)
-    yield first[["request_id", "pool_id", "received_at"]]
-
-
 def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Streaming plan of step 1: one row per request id, its first delivery."""
-    return requests.groupBy("request_id").applyInPandasWithState(
-        _first_delivery, FIRST_SCHEMA, StructType([StructField("seen", BooleanType())]), "append",
-        GroupStateTimeout.NoTimeout)
+    """Streaming plan of step 1: per request id, its earliest delivery and the batches it was seen in.
+
+    A native streaming aggregation (state in Spark's state store, no Python):
+    ``min(struct(received_at, pool_id))`` keeps the earliest copy even when
+    several copies share a batch, and ``first_seen``/``last_seen`` are batch
+    timestamps. In update mode a row is emitted in every batch that touches its
+    id; it is new exactly when ``first_seen == last_seen``.
+    """
+    stamped = requests.withColumn("seen_at", F.current_timestamp())
+    return stamped.groupBy("request_id").agg(
+        F.min(F.struct("received_at", "pool_id")).alias("first"),
+        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
 
 
 def _committed(spark: SparkSession, root: str) -> dict[int, str]:
@@ -88,6 +79,8 @@ def _micros(c: str):
 def allocate_batch(batch: DataFrame, batch_id: int, pools: DataFrame, root: str) -> None:
     """Numbers one micro-batch of first deliveries per pool and appends its grants, once per batch id."""
     spark = batch.sparkSession
+    batch = batch.where(F.col("first_seen") == F.col("last_seen")).select(
+        "request_id", F.col("first.received_at").alias("received_at"), F.col("first.pool_id").alias("pool_id"))
     committed = _committed(spark, root)
     if batch_id in committed:
         return
@@ -133,7 +126,7 @@ def run_allocation(spark: SparkSession, source_dir: str, pools: DataFrame, root:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     firsts = first_deliveries(reader.parquet(source_dir))
     query = (firsts.writeStream.foreachBatch(lambda df, bid: allocate_batch(df, bid, pools, root))
-             .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
+             .option("checkpointLocation", f"{root}/checkpoint").outputMode("update")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception():

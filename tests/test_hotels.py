@@ -41,3 +41,21 @@ def test_cleaning_is_idempotent(spark):
     rows = dict(once.collect())
     assert rows[1] == "wellknown caf 24 7 home c++ rooms" and rows[2] is None and rows[3] == ""
     assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
+
+
+def test_salted_top_k_equals_plain(spark, sf):
+    weights = hotels.description_weights(spark, sf).cache()
+    plain = text.cosine_top_k(weights, "hotel_id", 10, hot_df=10**9)
+    salted = text.cosine_top_k(weights, "hotel_id", 10, hot_df=3)
+    a = sorted((r["hotel_id"], r["rank"], r["other_id"], round(r["score"], 9)) for r in plain.collect())
+    b = sorted((r["hotel_id"], r["rank"], r["other_id"], round(r["score"], 9)) for r in salted.collect())
+    assert a == b
+
+
+def test_blocked_top_k_equals_term_join(spark, sf):
+    weights = hotels.description_weights(spark, sf).cache()
+    plain = text.cosine_top_k(weights, "hotel_id", 10)
+    blocked = text.cosine_top_k_blocked(weights, "hotel_id", 10, block_rows=25)
+    a = sorted((r["hotel_id"], r["rank"], r["other_id"], round(r["score"], 9)) for r in plain.collect())
+    b = sorted((r["hotel_id"], r["rank"], r["other_id"], round(r["score"], 9)) for r in blocked.collect())
+    assert a == b
