@@ -35,7 +35,10 @@ def train_centers(corpus: DataFrame, vec: str, k: int, seed: int = 42, max_iter:
                   init: str = "k-means||") -> list[list[float]]:
     """k-means centres of the corpus vectors (fewer when there are fewer distinct vectors)."""
     feats = corpus.select(array_to_vector(F.col(vec)).alias("features"))
-    n_distinct = corpus.select(vec).distinct().limit(k).count()
+    distinct = corpus.select(vec).distinct()
+    n_distinct = distinct.limit(max(k, 2)).count()
+    if n_distinct < 2:  # one distinct vector (or none): it is its own centre
+        return [list(map(float, r[vec])) for r in distinct.collect()]
     model = KMeans(k=max(1, min(k, n_distinct)), seed=seed, maxIter=max_iter, tol=0.0, initMode=init).fit(feats)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
