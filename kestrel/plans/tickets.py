@@ -8,15 +8,13 @@ per-range offsets, instead of sorting the whole pool in one task.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import seconds_between
 from kestrel.operators import windows
-from kestrel.sources.tables import bounded_broadcast, read_table, work_dir
-from kestrel.sources import tables as table_io
+from kestrel.sources.tables import bounded_broadcast, read_table, run_folder, run_path
 
 POOL_ROW_LIMIT = 5_000_000
 LATE_AFTER_SECONDS = 60
@@ -122,7 +120,7 @@ def table_replace(df: DataFrame, path: str) -> DataFrame:
 
 def pools_table_replace(spark: SparkSession, tables: str) -> DataFrame:
     """Replaces the stored pools table with the current pools snapshot and returns what is stored."""
-    path = f"{work_dir(spark)}/kestrel-runs/{table_io._RUN_ID}/pools_table"
+    path = f"{run_folder(spark)}/pools_table"
     return table_replace(read_table(spark, tables, "pools"), path)
 
 
@@ -133,7 +131,7 @@ def ticket_quota_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Allocates tickets on the request log read as a stream, with checkpointed per-pool counters."""
     from kestrel.streaming.quota import read_grants, run_allocation
 
-    root = f"{work_dir(spark)}/kestrel-runs/{table_io._RUN_ID}/ticket_stream-{uuid.uuid4().hex[:8]}"
+    root = run_path(spark, "ticket_stream")
     pools = read_table(spark, tables, "pools")
     run_allocation(spark, tables.rstrip("/"), pools, root, file_glob="requests.parquet")
     return read_grants(spark, root).select(

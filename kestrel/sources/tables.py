@@ -44,9 +44,14 @@ def work_dir(spark: SparkSession) -> str:
     )
 
 
+def run_folder(spark: SparkSession) -> str:
+    """This process's run folder under the shared work folder."""
+    return f"{work_dir(spark)}/kestrel-runs/{_RUN_ID}"
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh path for table ``name`` inside this process's run folder."""
-    return f"{work_dir(spark)}/kestrel-runs/{_RUN_ID}/{name}-{uuid.uuid4().hex[:8]}"
+    return f"{run_folder(spark)}/{name}-{uuid.uuid4().hex[:8]}"
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
