@@ -146,3 +146,42 @@ SELECT p.request_id, p.pool_id, p.received_at, p.position, pools.stock - p.posit
        coalesce(pools.stock - p.position >= 0, false) AS granted
 FROM p LEFT JOIN pools USING (pool_id)
 """
+
+
+def pool_sellout_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per pool: stock, requests, grants, whether and when it sold out, and demand left unmet.
+
+    Built on the first-come allocation: the pool sells out at the ``ts`` of the
+    request that took its last ticket (position equal to stock). Pools with
+    null stock have no grants and an unknown sell-out.
+    """
+    raw = read_table(spark, tables, "requests").select("request_id", "received_at", "pool_id", "user_id", "ts")
+    pools = read_table(spark, tables, "pools").select("pool_id", "name", "stock")
+    alloc = quota_allocate(first_arrivals(raw), pools)
+    per_pool = alloc.groupBy("pool_id").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if("granted").alias("n_granted"),
+        F.min(F.when(F.col("remaining") == 0, F.col("ts"))).alias("sold_out_at"))
+    out = pools.join(per_pool, "pool_id", "left")
+    n_req = F.coalesce(F.col("n_requests"), F.lit(0)).cast("bigint")
+    return out.select(
+        "pool_id", "name", "stock", n_req.alias("n_requests"),
+        F.coalesce(F.col("n_granted"), F.lit(0)).cast("bigint").alias("n_granted"),
+        F.when(F.col("stock").isNotNull(), n_req >= F.col("stock")).alias("sold_out"),
+        "sold_out_at",
+        F.when(F.col("stock").isNotNull(), F.greatest(n_req - F.col("stock"), F.lit(0))).cast("bigint").alias("unmet"))
+
+
+POOL_SELLOUT_REPORT_SQL = """
+WITH f AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn
+                                        FROM requests) WHERE rn = 1),
+p AS (SELECT f.*, row_number() OVER (PARTITION BY pool_id ORDER BY ts, request_id) AS position FROM f),
+a AS (SELECT pool_id, count(*) AS n_requests, count(*) FILTER (WHERE position <= pools.stock) AS n_granted,
+             min(ts) FILTER (WHERE position = pools.stock) AS sold_out_at
+      FROM p JOIN pools USING (pool_id) GROUP BY pool_id)
+SELECT pools.pool_id, pools.name, pools.stock, coalesce(a.n_requests, 0) AS n_requests,
+       coalesce(a.n_granted, 0) AS n_granted,
+       CASE WHEN pools.stock IS NOT NULL THEN coalesce(a.n_requests, 0) >= pools.stock END AS sold_out,
+       a.sold_out_at,
+       CASE WHEN pools.stock IS NOT NULL THEN greatest(coalesce(a.n_requests, 0) - pools.stock, 0) END AS unmet
+FROM pools LEFT JOIN a USING (pool_id)
+"""

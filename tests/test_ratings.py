@@ -19,6 +19,7 @@ ORACLES = [
     (movies.most_rated_movies, movies.MOST_RATED_MOVIES_SQL),
     (movies.genre_popularity_rank, movies.GENRE_POPULARITY_RANK_SQL),
     (movies.movie_rating_stats, movies.MOVIE_RATING_STATS_SQL),
+    (movies.genre_rating_stats, movies.GENRE_RATING_STATS_SQL),
 ]
 
 

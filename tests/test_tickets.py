@@ -11,6 +11,7 @@ ORACLES = [
     (tickets.request_volume_by_pool, tickets.REQUEST_VOLUME_BY_POOL_SQL),
     (tickets.pools_table_replace, tickets.POOLS_TABLE_REPLACE_SQL),
     (tickets.ticket_quota_stream, tickets.TICKET_QUOTA_STREAM_SQL),
+    (tickets.pool_sellout_report, tickets.POOL_SELLOUT_REPORT_SQL),
 ]
 
 
