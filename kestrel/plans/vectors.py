@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import quality, vectors
-from kestrel.sources.tables import bounded_broadcast, read_table, run_path, save_table
+from kestrel.sources.stages import stage_cache
+from kestrel.sources.tables import bounded_broadcast, read_table, save_table
 
 DIM = 64
 NLIST = 50
@@ -53,21 +54,27 @@ def _split(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
 
 
 class Cells:
-    """Trained coarse cells: centres, per-cell radii and the corpus with its cell."""
+    """Trained coarse cells: centres, per-cell radii and the corpus with its cell.
+
+    The centres are a saved stage keyed by the corpus content and the
+    parameters, so every search job over the same corpus reuses one training.
+    """
 
     def __init__(self, spark: SparkSession, corpus: DataFrame, nlist: int = NLIST, seed: int = 42):
         corpus = corpus.cache()
-        self.centers = vectors.train_centers(corpus, "vec", nlist, seed=seed)
+        stored = stage_cache(
+            "vector_centres", [corpus.select("vec_id", "vec")], {"nlist": nlist, "seed": seed},
+            lambda: vectors.centers_table(spark, vectors.train_centers(corpus, "vec", nlist, seed=seed)))
+        self.centers = [list(r["center"]) for r in stored.orderBy("cell").collect()]  # nlist rows
         self.center_df = vectors.centers_table(spark, self.centers)
         self.assigned = vectors.assign_cells(corpus, "vec", self.centers).cache()
         self.radii = vectors.cell_radii(self.assigned).cache()
 
 
 def vector_cells(spark: SparkSession, tables: str) -> DataFrame:
-    """Trains 50 coarse centres and assigns each corpus vector to its nearest cell; both tables are saved."""
+    """Trains 50 coarse centres (saved as a stage) and stores the corpus partitioned by its nearest cell."""
     corpus, _ = _split(spark, tables)
     cells = Cells(spark, corpus)
-    cells.center_df.write.parquet(run_path(spark, "vector_centers"))
     stored = save_table(cells.assigned.select("vec_id", "article_id", "vec", "cell"), "vectors_by_cell",
                         partition_by=["cell"])
     return stored.select("vec_id", "cell")
@@ -121,17 +128,23 @@ def _pq(spark: SparkSession, tables: str):
     centre_of = vectors.centers_table(spark, cells.centers, vec_name="cvec")
     with_centre = cells.assigned.join(bounded_broadcast(centre_of, 100_000), "cell")
     residuals = with_centre.withColumn("res", F.zip_with("vec", "cvec", lambda a, b: a - b)).cache()
-    books = vectors.pq_train(residuals, "res", DIM, PQ_M, PQ_BITS)
+
+    def train() -> DataFrame:
+        trained = vectors.pq_train(residuals, "res", DIM, PQ_M, PQ_BITS)
+        rows = [(s, i, c) for s, book in enumerate(trained) for i, c in enumerate(book)]
+        return spark.createDataFrame(rows, "subspace int, code int, center array<double>")
+
+    stored = stage_cache("pq_codebooks", [residuals.select("vec_id", "res")], {"m": PQ_M, "bits": PQ_BITS}, train)
+    books: list[list[list[float]]] = [[] for _ in range(PQ_M)]
+    for r in stored.orderBy("subspace", "code").collect():  # m * 2^bits rows
+        books[r["subspace"]].append(list(r["center"]))
     coded = residuals.withColumn("codes", vectors.pq_encode(residuals, "res", books))
     return cells, coded, books, queries
 
 
 def vector_pq_codes(spark: SparkSession, tables: str) -> DataFrame:
-    """Each corpus vector's cell and 8 codes of its residual; the codebooks are saved."""
-    _, coded, books, _ = _pq(spark, tables)
-    rows = [(s, i, c) for s, book in enumerate(books) for i, c in enumerate(book)]
-    spark.createDataFrame(rows, "subspace int, code int, center array<double>").write.parquet(
-        run_path(spark, "pq_codebooks"))
+    """Each corpus vector's cell and 8 codes of its residual; the codebooks are saved as a stage."""
+    _, coded, _, _ = _pq(spark, tables)
     return coded.select("vec_id", "cell", "codes")
 
 
