@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.sources.tables import bounded_broadcast
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (later fields break ties).
@@ -57,7 +59,8 @@ def _bucket_of(split: Column, bounds: list) -> Column:
 
 
 def ordered_position(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], split: Column, buckets: int = 64, name: str = "position"
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], split: Column, buckets: int = 64, name: str = "position",
+    offset_rows: int = 1_000_000,
 ) -> DataFrame:
     """Numbers rows 1, 2, ... within each key by ``order`` (which must make rows unique).
 
@@ -72,6 +75,8 @@ def ordered_position(
     counts = blocked.groupBy(*keys, "__blk").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    # One row per (group, block): broadcast when a count proves it small, so numbered rows are not reshuffled.
+    offsets = bounded_broadcast(offsets, offset_rows)
     joined = numbered.join(offsets, [*keys, "__blk"], "inner") if keys else numbered.join(offsets, ["__blk"], "inner")
     return joined.withColumn(name, (F.col("__off") + F.col("__local")).cast("bigint")).drop("__blk", "__local", "__off")
 
