@@ -72,6 +72,7 @@ def ordered_position(
     counts = blocked.groupBy(*keys, "__blk").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    # The offsets have one row per (group, block); adaptive execution broadcasts them at run time when small.
     joined = numbered.join(offsets, [*keys, "__blk"], "inner") if keys else numbered.join(offsets, ["__blk"], "inner")
     return joined.withColumn(name, (F.col("__off") + F.col("__local")).cast("bigint")).drop("__blk", "__local", "__off")
 
