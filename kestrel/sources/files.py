@@ -39,3 +39,8 @@ def sql_over_view(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFra
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def table_from_rows(spark: SparkSession, rows, schema: StructType | str | None = None) -> DataFrame:
+    """A table from Python tuples or a pandas frame, typed by ``schema`` or inferred."""
+    return spark.createDataFrame(rows, schema)

@@ -62,3 +62,37 @@ def test_word_count_keeps_empty_tokens(spark):
     df = spark.createDataFrame([("a  b",), ("A a",), (None,)], "t string")
     got = {r["word"]: r["count"] for r in reports.word_count(df, "t").collect()}
     assert got == {"a": 2, "": 1, "b": 1, "A": 1}
+
+
+def test_matrix_multiply_matches_numpy(spark):
+    import numpy as np
+
+    # Made-up sparse matrices for the test.
+    rng = np.random.default_rng(7)
+    a = rng.integers(0, 3, (4, 5)).astype(float)
+    b = rng.integers(0, 3, (5, 3)).astype(float)
+
+    def table(m):
+        return spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))],
+                                     "i long, j long, v double")
+
+    def dense(df, shape):
+        out = np.zeros(shape)
+        for r in df.collect():
+            out[r["i"], r["j"]] = r["v"]
+        return out
+
+    assert np.allclose(dense(recommend.matrix_multiply(table(a), table(b)), (4, 3)), a @ b)
+    assert np.allclose(dense(recommend.matrix_multiply(table(a), table(a), transpose_b=True, scale=0.5), (4, 4)),
+                       0.5 * a @ a.T)
+    assert np.allclose(dense(recommend.matrix_multiply(table(b), table(a), transpose_a=True, transpose_b=True), (3, 4)),
+                       b.T @ a.T)
+
+
+def test_factor_moments(spark):
+    import numpy as np
+
+    rows = [(1, [1.0, 2.0]), (2, [3.0, -1.0]), (3, [0.5, 0.0])]
+    gram, means = recommend.factor_moments(spark.createDataFrame(rows, "id long, features array<double>"), 2)
+    m = np.array([r[1] for r in rows])
+    assert np.allclose(gram, m.T @ m) and np.allclose(means, m.mean(axis=0))
