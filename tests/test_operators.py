@@ -96,3 +96,23 @@ def test_factor_moments(spark):
     gram, means = recommend.factor_moments(spark.createDataFrame(rows, "id long, features array<double>"), 2)
     m = np.array([r[1] for r in rows])
     assert np.allclose(gram, m.T @ m) and np.allclose(means, m.mean(axis=0))
+
+
+def test_report_helpers_match_sql(spark, sf):
+    from pyspark.sql import functions as F
+
+    from tests.oracle import assert_same_rows
+
+    p = spark.read.parquet(f"{sf}/passengers.parquet")
+    assert_same_rows(reports.group_stats(p, ["Pclass"], "Fare"), sf,
+                     "SELECT Pclass, count(Fare) AS n, sum(Fare) AS total, avg(Fare) AS mean, min(Fare) AS min, "
+                     "max(Fare) AS max FROM passengers GROUP BY Pclass")
+    assert_same_rows(reports.label_share(p, "Survived", ["Pclass"]), sf,
+                     "SELECT Pclass, Survived, count(*) AS count, count(*) / sum(count(*)) OVER (PARTITION BY Pclass) "
+                     "AS share FROM passengers GROUP BY Pclass, Survived")
+    assert_same_rows(reports.filtered_group_count(p, F.col("Survived") == 1, "Sex", "Age"), sf,
+                     "SELECT Sex, count(Age) AS count FROM passengers WHERE Survived = 1 GROUP BY Sex")
+    assert_same_rows(reports.group_count(p, ["Embarked"]), sf,
+                     "SELECT Embarked, count(*) AS count FROM passengers GROUP BY Embarked")
+    assert_same_rows(reports.column_means(p, ["Age", "Fare"]), sf,
+                     "SELECT avg(Age) AS Age, avg(Fare) AS Fare FROM passengers")
