@@ -116,3 +116,30 @@ def test_report_helpers_match_sql(spark, sf):
                      "SELECT Embarked, count(*) AS count FROM passengers GROUP BY Embarked")
     assert_same_rows(reports.column_means(p, ["Age", "Fare"]), sf,
                      "SELECT avg(Age) AS Age, avg(Fare) AS Fare FROM passengers")
+
+
+def test_block_positions_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from kestrel.operators import windows
+
+    # Made-up requests: group 1 holds about 90% of the rows, with ties on t broken by id.
+    df = spark.range(0, 5000).select(
+        F.col("id"), F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(F.lit(1)).alias("g"),
+        (F.col("id") % 997).alias("t"))
+    got = windows.ordered_position(df, ["g"], [F.col("t"), F.col("id")], split=F.col("t"), buckets=16)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")).cast("bigint"))
+    assert got.select("id", "g", "t", "position").exceptAll(want.select("id", "g", "t", "position")).count() == 0
+    assert got.count() == 5000
+
+
+def test_block_running_sum(spark):
+    from pyspark.sql import Window
+
+    from kestrel.operators import windows
+
+    df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).cast("double").alias("s"), (F.col("id") % 5).alias("v"))
+    got = windows.global_running_sum(df, "s", "v", "before", buckets=8)
+    want = df.withColumn("before", F.coalesce(F.sum("v").over(
+        Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    assert got.select("s", "v", "before").exceptAll(want.select("s", "v", "before")).count() == 0
