@@ -58,9 +58,15 @@ WHERE description IS NOT NULL) GROUP BY word
 """
 
 
-def cleaned_descriptions(spark: SparkSession, tables: str) -> DataFrame:
-    """``hotel_id, clean_text`` for every hotel."""
+def cleaned_descriptions(spark: SparkSession, tables: str, described_only: bool = False) -> DataFrame:
+    """``hotel_id, clean_text`` for every hotel (only those with a description when ``described_only``).
+
+    Filtering on the raw description, not on the cleaned text, keeps Spark from
+    running the cleaning expressions once for the filter and again for the output.
+    """
     h = read_table(spark, tables, "hotels")
+    if described_only:
+        h = h.where(F.col("description").isNotNull())
     return h.select("hotel_id", text.clean_text("description", text.HOTEL_STOP_WORDS).alias("clean_text"))
 
 
@@ -83,7 +89,7 @@ FROM hotels
 
 def hotel_top_trigrams(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 most frequent three-word sequences of the cleaned descriptions (ties by trigram)."""
-    clean = cleaned_descriptions(spark, tables).where(F.col("clean_text").isNotNull())
+    clean = cleaned_descriptions(spark, tables, described_only=True)
     # Tokens get their own column first: the n-gram lambda reads it once per position.
     tokens = clean.select(F.split("clean_text", " ", -1).alias("tokens"))
     grams = tokens.select(F.explode(text.ngrams("tokens", 3)).alias("trigram"))
@@ -116,7 +122,7 @@ def hotel_similarity_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def description_weights(spark: SparkSession, tables: str) -> DataFrame:
     """Unit TF-IDF (+1 IDF) weights of 1- to 3-grams of cleaned descriptions, terms in at least 1% of hotels."""
-    clean = cleaned_descriptions(spark, tables).where(F.col("clean_text").isNotNull())
+    clean = cleaned_descriptions(spark, tables, described_only=True)
     # Tokens get their own column first: the n-gram lambdas read it once per position.
     tokens = clean.select("hotel_id", F.filter(F.split("clean_text", " ", -1), lambda w: w != "").alias("tokens"))
     counts = text.term_counts(tokens, "hotel_id", text.ngram_range("tokens", 1, 3))
