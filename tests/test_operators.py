@@ -143,3 +143,18 @@ def test_block_running_sum(spark):
     want = df.withColumn("before", F.coalesce(F.sum("v").over(
         Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     assert got.select("s", "v", "before").exceptAll(want.select("s", "v", "before")).count() == 0
+
+
+def test_frequency_index_maps_and_joins_agree(spark):
+    from kestrel.operators import models
+
+    # Made-up categories for the test, with a tie and a null.
+    df = spark.createDataFrame([("b", "x"), ("a", "x"), ("b", None), ("c", "y"), ("a", "y"), ("b", "y")],
+                               "u string, v string")
+    mapped = models.frequency_index(df, ["u", "v"])
+    joined = models.frequency_index(df, ["u", "v"], max_levels=0)
+    rows = sorted((tuple(r) for r in mapped.select("u", "v", "u_idx", "v_idx").collect()), key=str)
+    assert rows == sorted((tuple(r) for r in joined.select("u", "v", "u_idx", "v_idx").collect()), key=str)
+    codes = {(r["u"], r["u_idx"]) for r in mapped.collect()}
+    assert codes == {("b", 0), ("a", 1), ("c", 2)}
+    assert {(r["v"], r["v_idx"]) for r in mapped.collect()} == {("y", 0), ("x", 1), (None, None)}
