@@ -23,6 +23,7 @@ from kestrel.sources.tables import read_table
 GRAMS = (0, 3, 4, 5, 6)
 BITS = 20
 MAX_TERMS = 4000
+TRAINING_SLICE = 1_000_000  # bytes of text whose terms are held at once while learning
 
 
 class ToxicityModel(NamedTuple):
@@ -60,10 +61,13 @@ def _raw(weight: np.ndarray, vectors: np.ndarray, bias: float, text: np.ndarray,
     return out
 
 
-def _telling_terms(text: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _telling_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Buckets whose presence depends on the label, by a chi-squared test; the strongest MAX_TERMS."""
-    seen = np.bincount(term, minlength=2 ** BITS).astype(float)
-    bad = np.bincount(term, toxic[text], 2 ** BITS)
+    seen, bad = np.zeros(2 ** BITS), np.zeros(2 ** BITS)
+    for first, part in text_slices(texts, TRAINING_SLICE):
+        text, term = _terms(split_words(part, LETTERS_AND_DIGITS))
+        seen += np.bincount(term, minlength=2 ** BITS)
+        bad += np.bincount(term, toxic[first + text], 2 ** BITS)
     share = toxic.mean()
     chi = (bad - seen * share) ** 2 / np.maximum(seen * share * (1 - share) * (1 - seen / len(toxic)), 1e-9)
     chi[(seen < 3) | (chi < 15)] = 0
@@ -73,24 +77,26 @@ def _telling_terms(text: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> np.
 
 def train(sample: pd.DataFrame, size: int = 4, rounds: int = 300, seed: int = 3) -> ToxicityModel:
     """Fits the machine to ``text, label, weight`` by gradient descent (Adam)."""
-    text, term = _terms(split_words(pa.array(sample["text"], pa.string()), LETTERS_AND_DIGITS))
-    toxic, n = sample["label"].to_numpy(float), len(sample)
-    kept = _telling_terms(text, term, toxic)
+    texts, toxic, n = pa.array(sample["text"], pa.string()), sample["label"].to_numpy(float), len(sample)
+    kept = _telling_terms(texts, toxic)
     slot = np.full(2 ** BITS, -1, np.int32)
     slot[kept] = np.arange(len(kept))
-    text, term = text[slot[term] >= 0], slot[term[slot[term] >= 0]]
-    share = sample["weight"].to_numpy() / n
     k = len(kept)
+    present = np.zeros((n, k), np.float32)  # per_class * 2 * MAX_TERMS values at most
+    for first, part in text_slices(texts, TRAINING_SLICE):
+        text, term = _terms(split_words(part, LETTERS_AND_DIGITS), slot)
+        present[first + text, term] = 1
+    share = sample["weight"].to_numpy() / n
     values = np.concatenate([np.zeros(k), np.random.default_rng(seed).normal(0, 0.01, k * size), [0.0]])
     m, v = np.zeros_like(values), np.zeros_like(values)
     for t in range(1, rounds + 1):
         weight, vectors, bias = values[:k], values[k:-1].reshape(k, size), values[-1]
-        miss = (1 / (1 + np.exp(-np.clip(_raw(weight, vectors, bias, text, term, n), -30, 30))) - toxic) * share
-        pull = miss[text]
-        slopes = [np.bincount(term, pull, k) + 1e-5 * weight]
-        both = np.stack([np.bincount(term, pull * np.bincount(text, f[term], n)[text], k)
-                         - f * np.bincount(term, pull, k) for f in vectors.T], axis=1) if k else vectors
-        slope = np.concatenate([*slopes, (both + 1e-4 * vectors).ravel(), [miss.sum()]])
+        sums = present @ np.column_stack([weight, np.square(vectors).sum(axis=1), vectors]).astype(np.float32)
+        raw = bias + sums[:, 0] + 0.5 * (np.square(sums[:, 2:]).sum(axis=1) - sums[:, 1])
+        miss = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic) * share
+        pull = present.T @ np.column_stack([miss, miss[:, None] * sums[:, 2:]]).astype(np.float32)
+        both = pull[:, 1:] - vectors * pull[:, :1] + 1e-4 * vectors
+        slope = np.concatenate([pull[:, 0] + 1e-5 * weight, both.ravel(), [miss.sum()]])
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
         values = values - 0.03 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-8)
     return ToxicityModel(slot, values[:k], values[k:-1].reshape(k, size), float(values[-1]))
