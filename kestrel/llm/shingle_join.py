@@ -69,19 +69,20 @@ def document_frequencies(docs: DataFrame, size: int) -> np.ndarray:
                 counts[slot] = np.minimum(counts[slot] + n, 2 ** 16 - 1)
         parts = counts.reshape(-1, block)
         used = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[k].tobytes() for k in used], pa.binary())],
-                                         ["part", "counts"])
+        packed = [pa.compress(parts[k].tobytes(), "zstd", asbytes=True) for k in used]
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(packed, pa.binary())], ["part", "counts"])
 
     def total(table: pa.Table) -> pa.Table:
         counts = np.zeros(block, np.uint64)
         for part in table["counts"]:
-            counts += np.frombuffer(part.as_buffer(), np.uint16)
+            counts += np.frombuffer(pa.decompress(part.as_buffer(), 2 * block, "zstd"), np.uint16)
         ranks = (4 * np.log2(1 + counts)).astype(np.uint8)
         return pa.table({"part": table["part"][:1], "ranks": pa.array([ranks.tobytes()], pa.binary())})
 
     out = np.zeros((2 ** COUNTER_BITS // block, block), np.uint8)
     summed = docs.select("text").mapInArrow(count, "part long, counts binary").groupBy("part")
-    for row in summed.applyInArrow(total, "part long, ranks binary").collect():  # 2**COUNTER_BITS bytes at most
+    ranked = save_table(summed.applyInArrow(total, "part long, ranks binary"), "ranks")
+    for row in ranked.collect():  # 2**COUNTER_BITS bytes at most
         out[row["part"]] = np.frombuffer(row["ranks"], np.uint8)
     return out.ravel()
 
@@ -269,11 +270,11 @@ def _verified_links(members: DataFrame, percent: int) -> DataFrame:
     shared = F.size(F.array_intersect("shingles", "pivot_set"))
     union = F.size("shingles") + F.size("pivot_set") - shared
     near = save_table(members.join(pivots, "group").select(
-        "group", "node", "pivot", "shingles", (100 * shared >= percent * union).alias("near")), "compared")
+        "group", "node", "pivot", (100 * shared >= percent * union).alias("near")), "compared")
     blocks = near.groupBy("group").agg(
         F.ceil(F.count("node") / BLOCK).alias("n_blocks"), F.count_if(~F.col("near")).alias("n_far"))
     blocks = blocks.where("n_far > 0").withColumn("n_probes", F.ceil(F.col("n_far") / BLOCK))
-    split = near.join(blocks, "group")
+    split = near.join(blocks, "group").join(members.select("node", "shingles"), "node")
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))  # a member's block
     stored = split.select("group", "node", "shingles", "near", F.lit(False).alias("probing"), own("n_blocks").alias("block"),
                           F.explode(F.sequence(F.lit(0), F.col("n_probes") - 1)).alias("part"))
