@@ -14,6 +14,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.sources.tables import save_table
+
 # Sentences by which public licences are declared, under their SPDX names.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
@@ -48,9 +50,9 @@ def _template_weights(notices: dict[str, list[str]]) -> tuple[list[tuple[str, di
 
 
 def _needed_terms(vector: dict[str, float], threshold: float) -> set[str]:
-    """Heaviest terms of a unit vector without any of which the cosine stays below ``threshold``."""
+    """Terms of a unit vector without any of which the cosine stays below ``threshold``; long ones, as few lines have them."""
     needed, left = set(), 1.0
-    for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
+    for term, weight in sorted(vector.items(), key=lambda x: (-len(x[0]), -x[1], x[0])):
         if left < threshold ** 2 - 1e-9:
             break
         needed.add(term)
@@ -95,7 +97,7 @@ def file_licenses(files: DataFrame, threshold: float = 0.75, notices: dict[str,
     nulls; so do null texts outside such directories, and rows with a null repo or
     path. Paths use ``/`` and identify a file within its repo.
     """
-    declared = declared_licenses(files, threshold, notices)
+    declared = save_table(declared_licenses(files, threshold, notices), "declared-licenses")
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     best = F.min(F.struct((-F.col("score")).alias("order"), "path", "license", "score"))
     folders = (declared.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE))

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 class WordRule(NamedTuple):
@@ -64,6 +64,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield first, texts.slice(first, last - first)
         first = last
+    pa.default_memory_pool().release_unused()  # Python workers live on and share the executor's memory
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
