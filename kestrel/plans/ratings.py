@@ -126,7 +126,7 @@ def ratings_upsert(spark: SparkSession, tables: str) -> DataFrame:
     valid = valid_ratings(read_ratings(spark, tables))
     base = latest_ratings(valid.where(F.col("ts") < UPSERT_CUTOFF))
     batch = valid.where(F.col("ts") >= UPSERT_CUTOFF)
-    bucket = (F.abs(F.hash("user_id", "movie_id")) % UPSERT_BUCKETS).alias("bucket")
+    bucket = F.pmod(F.hash("user_id", "movie_id"), F.lit(UPSERT_BUCKETS)).alias("bucket")
 
     from kestrel.sources.tables import run_path
     path = run_path(spark, "ratings_store")
@@ -182,7 +182,7 @@ def rating_matrix_shape(spark: SparkSession, tables: str) -> DataFrame:
     )
     return shape.select(
         "n_users", "n_movies", "n_cells", F.col("n_rows").cast("bigint"),
-        (F.col("n_cells") / (F.col("n_users").cast("double") * F.col("n_movies"))).alias("density"),
+        F.try_divide(F.col("n_cells").cast("double"), F.col("n_users").cast("double") * F.col("n_movies")).alias("density"),
     )
 
 

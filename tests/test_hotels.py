@@ -59,3 +59,8 @@ def test_blocked_top_k_equals_term_join(spark, sf):
     a = sorted((r["hotel_id"], r["rank"], r["other_id"], round(r["score"], 9)) for r in plain.collect())
     b = sorted((r["hotel_id"], r["rank"], r["other_id"], round(r["score"], 9)) for r in blocked.collect())
     assert a == b
+
+
+def test_terms_of_a_single_document_have_no_weight(spark):
+    counts = spark.createDataFrame([(1, "pool", 2), (1, "spa", 1)], "hotel_id long, term string, count long")
+    assert text.tfidf(counts, "hotel_id", 1).count() == 0
