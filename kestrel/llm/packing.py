@@ -11,6 +11,7 @@ is cut into lengths that are powers of two, which need no padding.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -185,7 +186,7 @@ def _document_ids(texts: pa.Array, tokenizer) -> Iterator[np.ndarray]:
     """Token ids of every text, END_OF_TEXT included."""
     words, ids = tokenized_words(texts, tokenizer)
     lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for word in ids for i in word), np.uint32, int(lengths.sum()))
+    flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
     starts = np.cumsum(lengths) - lengths
     for a, b in zip(words.bounds[:-1], words.bounds[1:]):
         codes = words.codes[a:b]

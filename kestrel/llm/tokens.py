@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ from kestrel.sources.tables import read_table
 # White space that every supported tokenizer drops; words between it are encoded independently.
 BLANKS = word_rule(b" \t\r\n", lower_ascii=False)
 REMEMBERED_WORDS = 200_000
-_ASCII_PRE_TOKENS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9]+")
+_ASCII_PRE_TOKENS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|\n|[^a-z0-9\n]+")
 
 
 def default_tokenizer() -> str:
@@ -58,24 +59,38 @@ class WordTokenizer:
         return {w: (t[0].id,) for w, t in merged if len(t) == 1}
 
     def _merge(self, pre_token: str) -> tuple[int, ...]:
-        return self.whole.get(pre_token) or tuple(t.id for t in self.model.tokenize(pre_token))
-
-    def ids(self, word: bytes) -> tuple[int, ...]:
-        """Ids of one word without white space around it."""
-        found = self.known.get(word)
-        if found is None:
-            text = word.decode()
-            if self.special and self.special.search(text):
-                found = tuple(self.library.encode(text, add_special_tokens=False).ids)
+        return self.whole.get(pre_token) or tuple([t.id for t in self.model.tokenize(pre_token)])
+
+    def _ids_of_ascii(self, words: list[str]) -> Iterator[tuple[int, ...]]:
+        """Ids of printable ASCII words, cut into pre-tokens all at once."""
+        ids: list[int] = []
+        for pre_token in _ASCII_PRE_TOKENS.findall("".join([w + "\n" for w in words]).lower()):
+            if pre_token == "\n":
+                yield tuple(ids)
+                ids = []
             else:
-                if text.isascii() and text.isprintable():
-                    parts = _ASCII_PRE_TOKENS.findall(text.lower())
-                else:
-                    plain = self.library.normalizer.normalize_str(text)
-                    parts = [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]
-                found = sum(map(self._merge, parts), ())
-            if len(self.known) < REMEMBERED_WORDS:
-                self.known[word] = found
+                ids += self._merge(pre_token)
+
+    def _ids_of(self, word: str) -> tuple[int, ...]:
+        if self.special and self.special.search(word):
+            return tuple(self.library.encode(word, add_special_tokens=False).ids)
+        plain = self.library.normalizer.normalize_str(word)
+        return tuple(chain.from_iterable([self._merge(p) for p, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]))
+
+    def ids(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """Ids of each word; words have no white space around them."""
+        found = list(map(self.known.get, words))
+        unknown = [k for k, ids in enumerate(found) if ids is None]
+        ascii_words: dict[int, str] = {}
+        for k in unknown:
+            word = words[k].decode()
+            if word.isascii() and word.isprintable() and not (self.special and self.special.search(word)):
+                ascii_words[k] = word
+            else:
+                found[k] = self._ids_of(word)
+        for k, ids in zip(ascii_words, self._ids_of_ascii(list(ascii_words.values()))):
+            found[k] = ids
+        self.known.update((words[k], found[k]) for k in unknown[: REMEMBERED_WORDS - len(self.known)])
         return found
 
 
@@ -88,7 +103,7 @@ def word_tokenizer(definition: str) -> WordTokenizer:
 def tokenized_words(texts: pa.Array, tokenizer: WordTokenizer) -> tuple[Words, list[tuple[int, ...]]]:
     """The words of ``texts`` and the token ids of every distinct one."""
     words = split_words(texts, BLANKS)
-    return words, [tokenizer.ids(w) for w in words.vocabulary.to_pylist()]
+    return words, tokenizer.ids(words.vocabulary.to_pylist())
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:

@@ -42,4 +42,4 @@ def test_odd_texts_and_empty_table(spark, library):
 ), max_size=8).map("".join))
 def test_any_text_gives_the_library_ids(library, own, text):
     words = text.translate(str.maketrans("\t\r\n", "   ")).split(" ")
-    assert [i for w in words if w for i in own.ids(w.encode())] == library.encode(text, add_special_tokens=False).ids
+    assert [i for ids in own.ids([w.encode() for w in words if w]) for i in ids] == library.encode(text, add_special_tokens=False).ids
