@@ -31,15 +31,14 @@ from kestrel.functions.columns import squared_distance
 from kestrel.operators.windows import top_k_per_group
 
 
-def train_centers(corpus: DataFrame, vec: str, k: int, seed: int = 42, max_iter: int = 300,
-                  init: str = "k-means||") -> list[list[float]]:
+def train_centers(corpus: DataFrame, vec: str, k: int, seed: int = 42, max_iter: int = 300) -> list[list[float]]:
     """k-means centres of the corpus vectors (fewer when there are fewer distinct vectors)."""
     feats = corpus.select(array_to_vector(F.col(vec)).alias("features"))
     distinct = corpus.select(vec).distinct()
     n_distinct = distinct.limit(max(k, 2)).count()
     if n_distinct < 2:  # one distinct vector (or none): it is its own centre
         return [list(map(float, r[vec])) for r in distinct.collect()]
-    model = KMeans(k=max(1, min(k, n_distinct)), seed=seed, maxIter=max_iter, tol=0.0, initMode=init).fit(feats)
+    model = KMeans(k=max(1, min(k, n_distinct)), seed=seed, maxIter=max_iter, tol=0.0).fit(feats)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
@@ -47,21 +46,25 @@ def centers_table(spark, centers: list[list[float]], id_name: str = "cell", vec_
     return spark.createDataFrame([(i, c) for i, c in enumerate(centers)], f"{id_name} int, {vec_name} array<double>")
 
 
+def _nearest(x: np.ndarray, centers: np.ndarray, chunk_cells: int = 8_000_000) -> np.ndarray:
+    """For each row of ``x`` the nearest centre by exact squared differences, ties to the lower index."""
+    rows = max(1, chunk_cells // centers.size)
+    parts = [np.argmin(((x[lo:lo + rows, None, :] - centers[None, :, :]) ** 2).sum(axis=2), axis=1)
+             for lo in range(0, len(x), rows)]
+    return np.concatenate(parts).astype(np.int32) if parts else np.zeros(0, np.int32)
+
+
 def nearest_center_index(vec: Column, centers: list[list[float]]) -> Column:
     """Index of the nearest centre by squared distance, ties to the lower index.
 
-    An Arrow-batched pandas UDF: each batch of vectors is one NumPy distance
-    matrix against the centres (a model-sized array shipped with the function).
+    An Arrow-batched pandas UDF: each batch of vectors is compared with all
+    centres (a model-sized array shipped with the function) in bounded chunks.
     """
     c = np.asarray(centers, dtype=np.float64)
-    c_sq = (c * c).sum(axis=1)
 
     @pandas_udf("int")
     def nearest(v: pd.Series) -> pd.Series:
-        x = np.stack(v.to_numpy()).astype(np.float64)
-        d = (x * x).sum(axis=1)[:, None] - 2.0 * x @ c.T + c_sq[None, :]
-        exact = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2) if len(c) * x.shape[1] <= 4096 else d
-        return pd.Series(np.argmin(exact, axis=1).astype(np.int32))
+        return pd.Series(_nearest(np.stack(v.to_numpy()).astype(np.float64), c))
 
     return nearest(vec)
 
@@ -117,18 +120,18 @@ def exact_search(queries: DataFrame, qvec: str, assigned: DataFrame, vec: str, c
 
 
 def pq_train(residuals: DataFrame, res: str, dim: int, m: int = 8, bits: int = 8, seed: int = 42,
-             max_iter: int = 25, parallelism: int = 4) -> list[list[list[float]]]:
+             parallelism: int = 4) -> list[list[list[float]]]:
     """Per sub-space k-means codebooks (2^bits sub-centres, fewer if fewer distinct sub-vectors).
 
     The m fits are independent Spark jobs and run from a few threads at once.
-    Codes only need each sub-vector's nearest sub-centre, so the fits start
-    from random sub-vectors and stop after ``max_iter`` Lloyd rounds.
+    Each goes on until its centres stay where they are: the distances that codes
+    give are only as good as the codebooks.
     """
     step = dim // m
 
     def fit(s: int) -> list[list[float]]:
         sub = residuals.select(F.slice(F.col(res), s * step + 1, step).alias("v"))
-        return train_centers(sub, "v", 2 ** bits, seed=seed, max_iter=max_iter, init="random")
+        return train_centers(sub, "v", 2 ** bits, seed=seed)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(fit, range(m)))
@@ -144,8 +147,7 @@ def pq_encode(residuals: DataFrame, res: str, books: list[list[list[float]]]) ->
         x = np.stack(v.to_numpy()).astype(np.float64)
         codes = np.empty((x.shape[0], len(mats)), dtype=np.int32)
         for s, m in enumerate(mats):
-            sub = x[:, s * step:(s + 1) * step]
-            codes[:, s] = np.argmin(((sub[:, None, :] - m[None, :, :]) ** 2).sum(axis=2), axis=1)
+            codes[:, s] = _nearest(x[:, s * step:(s + 1) * step], m)
         return pd.Series(list(codes))
 
     return encode(F.col(res))

@@ -44,6 +44,16 @@ def test_pq_codes_and_search(spark, sf):
     assert _recall(spark, sf, approx, "approx_distance") >= 0.3
 
 
+def test_quantised_distances_are_near_the_exact_ones(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    approx = vectors.vector_ivfpq_search(spark, tables)
+    corpus, queries = vectors._split(spark, tables)
+    exact = F.aggregate(F.zip_with("qvec", "vec", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
+    both = approx.join(queries, "query_id").join(corpus, "vec_id").select("approx_distance", exact.alias("exact"))
+    near = F.abs(F.col("approx_distance") - F.col("exact")) <= 0.3 * F.col("exact")
+    assert both.agg(F.avg(near.cast("double"))).first()[0] >= 0.95
+
+
 def test_cells_assign_to_nearest(spark, sf):
     cells = vectors.vector_cells(spark, sf)
     assert cells.select("vec_id").distinct().count() == cells.count()
