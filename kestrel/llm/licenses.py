@@ -1,91 +1,122 @@
 """Finds each file's licence from notices in its text, or else from the nearest directory above it.
 
-Lines are compared with notice templates by the cosine of their TF-IDF vectors.
-Only lines with a term without which no template can reach the threshold are
-compared at all. Files without a notice take the licence of the closest ancestor
-directory that has a licence file. Everything runs as DataFrame expressions.
+Stretches of a text, across its line breaks, are compared with notices and headers of
+the same length by the cosine of their TF-IDF vectors, and whole texts with full licences.
+The terms that tell licences apart, such as names and versions, must agree. Files without
+a notice take the licence of the closest ancestor directory that has a licence file.
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.license_notices import NOTICES, full_texts
 from kestrel.sources.tables import save_table
 
-# Sentences by which public licences are declared, under their SPDX names.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
-                     "Released under the BSD License"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "This program is free software: you can redistribute it under the terms of the GNU General Public License"],
-    "MIT": ["Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-}
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.\-_].*)?$"
+# Every notice has one of these.
+HINT = r"(?i)licen[cs]|permission|redistribut|unencumbered"
+SPDX = r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z0-9][A-Za-z0-9.+-]*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(?[A-Za-z0-9][A-Za-z0-9.+-]*\)?)*)"
 
+# Other spellings of the same term: "GPLv2", "GPL 2.0" and "GPL, version 2" become "gpl 2".
+SPELLINGS = [(r"\bversion\b|v\.? ?(?=[0-9])", " "), (r"(?<=[0-9])\.0(?![0-9]|\.[0-9])", ""), (r"\blicen[cs](?:e[ds]?|ing)\b", "license"),
+             (r"share[ -]alike", "sharealike"), (r"non[ -]commercial", "noncommercial"), (r"\bno[ -]?deriv[a-z]*", "noderivatives"),
+             (r"(?<=[a-z])(?=[0-9])", " ")]
+BETWEEN = r"[^a-z0-9.]+|\.(?![0-9])|(?<![0-9])\."
+# Terms of a notice that a text must have, as all its numbers, and those that it must not have unless the notice does.
+VARIANTS = set("sa nc nd sharealike noncommercial noderivatives lesser affero endorse".split())
+NAMES = VARIANTS | set("""license permission redistribution unencumbered apache mit bsd gnu gpl lgpl agpl gfdl mozilla mpl eclipse epl
+    boost isc zlib artistic creative creativecommons cc by attribution simplified""".split())
+TITLE_TERMS, HEAD_TERMS = 6, 40  # a full licence names itself in its first terms; a file may say more before them
+CHUNK = 512
 
-def _terms(text: str) -> set[str]:
-    cut = "".join(c if c.isascii() and c.isalnum() else " " for c in text.lower())
-    return set(cut.split())
 
+def _terms(text: str) -> list[str]:
+    text = text.lower()
+    for spelling, usual in SPELLINGS:
+        text = re.sub(spelling, usual, text)
+    return [t for t in re.split(BETWEEN, text) if t]
 
-def _template_weights(notices: dict[str, list[str]]) -> tuple[list[tuple[str, dict[str, float]]], dict[str, float], float]:
-    """Unit TF-IDF vectors of the templates, the terms' inverse document frequencies, and that of any other term."""
-    texts = [(name, _terms(t)) for name, group in notices.items() for t in group]
-    frequency = Counter(term for _, terms in texts for term in terms)
-    idf = {t: 1 + math.log((1 + len(texts)) / (1 + n)) for t, n in frequency.items()}
-    vectors = []
-    for name, terms in texts:
-        norm = math.sqrt(sum(idf[t] ** 2 for t in terms))
-        vectors.append((name, {t: idf[t] / norm for t in sorted(terms)}))
-    return vectors, idf, 1 + math.log(1 + len(texts))
 
+def _column_terms(text: Column) -> Column:
+    text = F.lower(text)
+    for spelling, usual in SPELLINGS:
+        text = F.regexp_replace(text, spelling, usual)
+    return F.filter(F.split(text, BETWEEN), lambda t: t != "")
 
-def _needed_terms(vector: dict[str, float], threshold: float) -> set[str]:
-    """Terms of a unit vector without any of which the cosine stays below ``threshold``; long ones, as few lines have them."""
-    needed, left = set(), 1.0
-    for term, weight in sorted(vector.items(), key=lambda x: (-len(x[0]), -x[1], x[0])):
-        if left < threshold ** 2 - 1e-9:
-            break
-        needed.add(term)
-        left -= weight ** 2
-    return needed
 
+def _templates(spark: SparkSession, threshold: float, notices: dict[str, list[str]], texts: dict[str, str]) -> tuple[DataFrame, int]:
+    """One row per place of a notice's rarest telling term, by which it is laid on a text, and the longest notice's length.
 
-def declared_licenses(files: DataFrame, threshold: float = 0.75, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
-    """``repo, path, license, score`` for each file with a line that is like a notice; the best match counts."""
-    vectors, idf, other = _template_weights(notices)
-    needed = sorted(set().union(*(_needed_terms(v, threshold) for _, v in vectors)))
-    hint = r"(?i)(?<![A-Za-z0-9])(?:" + "|".join(needed) + r")(?![A-Za-z0-9])"
-
-    def numbers(values: dict[str, float]) -> Column:
-        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
-
-    def total(terms: Column, value) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda a, t: a + value(t))
+    Full texts have an empty ``anchor``. ``fewest`` is how many terms a text must share to reach the threshold.
+    """
+    known = [(name, _terms(t), False) for name, group in notices.items() for t in group]
+    known += [(name, _terms(t), True) for name, t in texts.items()]
+    frequency = Counter(t for _, terms, _ in known for t in set(terms))
+    rows = {}
+    for name, terms, full in known:
+        weights = {t: (1 + math.log((1 + len(known)) / (1 + frequency[t]))) ** 2 for t in terms}
+        total, left, fewest = sum(weights.values()), threshold ** 2 - 1e-9, 0
+        for w in sorted(weights.values(), reverse=True):
+            if left <= 0:
+                break
+            left, fewest = left - w / total, fewest + 1
+        said = set(terms[:TITLE_TERMS] if full else terms)
+        needed = sorted(t for t in said if t in NAMES or t[0].isdigit())
+        anchor = "" if full else min(needed, key=lambda t: (t[0].isdigit(), frequency[t], t))
+        for at in [0] if full else [i for i, t in enumerate(terms) if t == anchor]:
+            rows.setdefault((anchor, at, *terms), (name, anchor, at, 1_000_000 if full else len(terms), HEAD_TERMS if full else len(terms),
+                                                   list(weights), weights, total, fewest, needed, sorted(VARIANTS - said)))
+    columns = ("license string, anchor string, at int, length int, head int, terms array<string>, weights map<string,double>, "
+               "total double, fewest int, needed array<string>, barred array<string>")
+    return spark.createDataFrame(list(rows.values()), columns), max(len(t) for _, t, full in known if not full)
 
-    lines = (files.where(F.col("text").rlike(hint)).select("repo", "path", F.explode(F.split("text", r"\R")).alias("line"))
-             .where(F.col("line").rlike(hint)))
-    lines = lines.select("repo", "path", F.array_distinct(F.filter(
-        F.split(F.lower("line"), "[^a-z0-9]+"), lambda t: t != "")).alias("terms"))
-    weight = numbers(idf)
-    lines = lines.withColumn("norm", F.sqrt(total(F.col("terms"), lambda t: F.pow(F.coalesce(weight[t], F.lit(other)), F.lit(2)))))
 
-    def cosine(vector: dict[str, float]) -> Column:
-        own = numbers({t: w * idf[t] for t, w in vector.items()})
-        return total(F.col("terms"), lambda t: F.coalesce(own[t], F.lit(0.0))) / F.col("norm")
+def declared_licenses(files: DataFrame, threshold: float = 0.75, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
+    """``repo, path, text_key, license, score`` for each file whose text declares a licence; ``text_key`` is the text's hash.
 
-    best = F.array_max(F.array(*[F.struct(cosine(v).alias("score"), F.lit(name).alias("license")) for name, v in vectors]))
-    return (lines.where("norm > 0").select("repo", "path", best.alias("m")).where(F.col("m.score") >= threshold)
-            .groupBy("repo", "path").agg(F.max("m").alias("m")).select("repo", "path", "m.license", "m.score"))
+    An SPDX line counts first, without "only" or "or later"; then the notice that
+    shares most terms with the text, less those that only one of them has.
+    """
+    templates, longest = _templates(files.sparkSession, threshold, notices, full_texts())
+    anchors = [r[0] for r in templates.select("anchor").distinct().collect() if r[0]]
+    keys = ["repo", "path", "text_key"]
+    texts = files.where(F.col("text").rlike(HINT)).select("repo", "path", F.xxhash64("text").alias("text_key"), "text")
+
+    # The whole text, and overlapping chunks of it, so that rows stay small however long a text is.
+    def pieces(terms: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(0), F.size(terms), F.lit(CHUNK)), lambda n: F.struct(
+            F.lit(False).alias("whole"), F.slice(terms, n + 1, F.lit(CHUNK + longest)).alias("terms")))
+        return F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.array_distinct(terms).alias("terms"))), chunks)
+
+    split = texts.select(*keys, F.explode(F.array(_column_terms(F.col("text")))).alias("terms"))
+    parts = split.select(*keys, F.explode(pieces(F.col("terms"))).alias("p")).select(*keys, "p.whole", "p.terms")
+    places = F.when(F.col("whole"), F.array(F.struct(F.lit(0).alias("i"), F.lit("").alias("anchor")))).otherwise(F.filter(
+        F.transform("terms", lambda t, i: F.struct(i.alias("i"), t.alias("anchor"))), lambda x: x["anchor"].isin(anchors)))
+    laid = (parts.select(*keys, F.col("terms").alias("all"), F.explode(places).alias("x"))
+            .join(F.broadcast(templates.withColumnRenamed("anchor", "x_anchor")), F.col("x.anchor") == F.col("x_anchor")))
+    window = F.slice("all", F.greatest(F.col("x.i") - F.col("at"), F.lit(0)) + 1, F.col("length"))
+    head = F.slice(window, F.lit(1), F.col("head"))
+    laid = (laid.where((F.size(F.array_except("needed", head)) == 0) & ~F.arrays_overlap("barred", head))
+            .select(*keys, "license", "weights", "total", "fewest", F.size("terms").alias("n"),
+                    F.size(F.array_distinct(window)).alias("n_text"), F.array_intersect(window, "terms").alias("shared")))
+    # A term that the notice lacks weighs as much as the notice's terms do on average.
+    alike = F.aggregate("shared", F.lit(0.0), lambda a, t: a + F.col("weights")[t])
+    found = laid.where(F.size("shared") >= F.col("fewest")).withColumn("alike", alike)
+    found = found.select(*keys, "license", (3 * F.size("shared") - F.col("n") - F.col("n_text")).alias("rank"), (F.col("alike") / F.sqrt(
+        F.col("total") * (F.col("alike") + (F.col("n_text") - F.size("shared")) * F.col("total") / F.col("n")))).alias("score"))
+    spdx = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"-only\b|-or-later\b|\+", "")
+    tagged = texts.where(F.col("text").contains("SPDX-License-Identifier:")).select(
+        *keys, spdx.alias("license"), F.lit(1_000_000).alias("rank"), F.lit(1.0).alias("score")).where("license != ''")
+    best = F.max(F.struct("rank", "score", "license")).alias("m")
+    return (found.where(F.col("score") >= threshold).unionByName(tagged).groupBy(*keys).agg(best)
+            .select(*keys, "m.license", F.least("m.score", F.lit(1.0)).alias("score")))
 
 
 def file_licenses(files: DataFrame, threshold: float = 0.75, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
@@ -103,7 +134,8 @@ def file_licenses(files: DataFrame, threshold: float = 0.75, notices: dict[str,
     folders = (declared.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE))
                .groupBy("repo", folder.alias("folder")).agg(best.alias("b")).select("repo", "folder", "b.path", "b.license", "b.score"))
 
-    own = files.select("repo", "path").join(declared, ["repo", "path"], "left")
+    own = (files.select("repo", "path", F.xxhash64("text").alias("text_key"))
+           .join(declared, ["repo", "path", "text_key"], "left").drop("text_key"))
     steps = F.split("from", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/"))
     bare = own.where("license is null").select("repo", folder.alias("from")).distinct()
