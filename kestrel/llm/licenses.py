@@ -125,8 +125,8 @@ def file_licenses(files: DataFrame, threshold: float = 0.75, notices: dict[str,
     ``found_in`` is the path of the file that declares the licence: the file itself
     or a licence file in its nearest ancestor directory that has one with a known
     licence (the best match there, then the first path). A file without either has
-    nulls; so do null texts outside such directories, and rows with a null repo or
-    path. Paths use ``/`` and identify a file within its repo.
+    nulls; so do null texts outside such directories. A file with a null repo or path
+    has only the licence that its own text declares. Paths use ``/``.
     """
     declared = save_table(declared_licenses(files, threshold, notices), "declared-licenses")
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
@@ -134,8 +134,11 @@ def file_licenses(files: DataFrame, threshold: float = 0.75, notices: dict[str,
     folders = (declared.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE))
                .groupBy("repo", folder.alias("folder")).agg(best.alias("b")).select("repo", "folder", "b.path", "b.license", "b.score"))
 
-    own = (files.select("repo", "path", F.xxhash64("text").alias("text_key"))
-           .join(declared, ["repo", "path", "text_key"], "left").drop("text_key"))
+    # Null-safe, as a text declares its licence whether or not its repo and path are known.
+    found = declared.select(*[F.col(c).alias(f"found_{c}") for c in ("repo", "path", "text_key")], "license", "score")
+    own = files.select("repo", "path", F.xxhash64("text").alias("text_key"))
+    own = own.join(found, F.col("repo").eqNullSafe(F.col("found_repo")) & F.col("path").eqNullSafe(F.col("found_path"))
+                   & (F.col("text_key") == F.col("found_text_key")), "left").select("repo", "path", "license", "score")
     steps = F.split("from", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/"))
     bare = own.where("license is null").select("repo", folder.alias("from")).distinct()

@@ -68,3 +68,12 @@ def test_whole_license_files(spark):
     texts = licenses.full_texts()
     start = texts["GPL-3.0"].split("TERMS AND CONDITIONS")[0]
     assert _declared(spark, [*texts.values(), start]) == [*texts, "GPL-3.0"]
+
+
+def test_own_notice_without_repo_or_path(spark):
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."  # made-up files
+    rows = [(None, "a.py", mit), (None, "LICENSE", apache), (None, "b.py", "x"), ("r", None, mit), ("r", None, apache), ("r", None, "x")]
+    found = licenses.file_licenses(spark.createDataFrame(rows, "repo string, path string, text string")).collect()
+    assert sorted((str(r["repo"]), str(r["path"]), str(r["license"])) for r in found) == [
+        ("None", "LICENSE", "Apache-2.0"), ("None", "a.py", "MIT"), ("None", "b.py", "None"),
+        ("r", "None", "Apache-2.0"), ("r", "None", "MIT"), ("r", "None", "None")]
