@@ -20,8 +20,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes documents without letters and those that two languages fit about equally well."""
-    found = language.language(F.col("text"), language.learn_languages(docs))
+    """Removes documents without letters and those that two languages fit about equally well.
+
+    When no document has a known language there is nothing to learn from, and all with letters stay.
+    """
+    model = language.learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language(F.col("text"), model)
     return docs.where((found["lang"] != language.UNDETERMINED) & ~found["ambiguous"])
 
 

@@ -29,3 +29,10 @@ def test_no_documents(spark, sf):
     for _, stage in corpus_pipeline.STAGES:
         docs = save_table(stage(spark, docs, sf), "stage")
         assert docs.count() == 0
+
+
+def test_unlabelled_documents_stay(spark, sf):
+    docs = read_table(spark, sf, "documents").withColumn("lang", F.lit(None).cast("string"))
+    empty = docs.limit(2).withColumn("text", F.when(F.col("doc_id") % 2 == 0, "12 34 !"))
+    kept = corpus_pipeline.keep_identified_languages(spark, docs.unionByName(empty), sf)
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 0
