@@ -32,10 +32,21 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the smallest doc_id of each group linked by five-word shingle sets that are at least 80% alike."""
-    found = shingle_join.similar_documents(docs, size=5, percent=80)
-    copies = found.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the smallest doc_id of each group linked by five-word shingle sets that are at least 80% alike.
+
+    Rows with the same doc_id and text count once; different texts are told apart even if they share a doc_id.
+    """
+    key, rows = F.col("doc_id"), docs
+    if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        key, rows = F.xxhash64("doc_id", "text"), docs.dropDuplicates(["doc_id", "text"])
+    found = shingle_join.similar_documents(rows.select(key.alias("doc_id"), "text"), size=5, percent=80)
+    groups = found.select(F.col("doc_id").alias("row_key"), "component_id")
+    if rows is not docs:  # the smallest key is not that of the smallest doc_id
+        groups = groups.join(rows.select(key.alias("row_key"), "doc_id"), "row_key")
+        first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"].alias("first"))
+        groups = groups.join(first, "component_id").select("row_key", F.col("first").alias("component_id"))
+    copies = groups.where("row_key != component_id").select(F.col("row_key").alias("copy_key"))
+    return rows.join(copies, key == F.col("copy_key"), "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -36,3 +36,11 @@ def test_unlabelled_documents_stay(spark, sf):
     empty = docs.limit(2).withColumn("text", F.when(F.col("doc_id") % 2 == 0, "12 34 !"))
     kept = corpus_pipeline.keep_identified_languages(spark, docs.unionByName(empty), sf)
     assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 0
+
+
+def test_rows_that_share_an_id(spark, sf):
+    # Made-up texts: id 2 has a copy of another text and one of its own, and one row is there twice.
+    a, other, last = (" ".join(f"{w}{i}" for i in range(60)) for w in ("red", "blue", "green"))
+    rows = [(1, a), (2, a), (2, other), (3, last), (3, last), (None, other), (None, "short")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), sf).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (2, other), (3, last), (None, "short")]))
