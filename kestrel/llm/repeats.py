@@ -120,7 +120,7 @@ def _by_document(entries: np.ndarray) -> tuple[pa.Array, pa.Array]:
 
 
 def repeated_windows(docs: DataFrame, size: int, row_bits: int) -> DataFrame:
-    """``doc, windows``: hashes of the windows of ``docs(doc long, text)`` that a smaller ``doc`` has as well.
+    """``doc, windows``: hashes of the windows of each of ``docs(doc long, text)`` that a smaller ``doc`` has as well.
 
     Each task settles its own copies and passes on a window's first document
     only, so a window that very many documents share is a few rows for each task.
@@ -160,11 +160,13 @@ def repeated_windows(docs: DataFrame, size: int, row_bits: int) -> DataFrame:
 
     def across(table: pa.Table) -> pa.Table:
         _, later = _later_copies(np.frombuffer(b"".join(table["entries"].to_pylist()), _ENTRIES))
-        return pa.table(_by_document(later), ["doc", "windows"])
+        return pa.table({"doc": later["doc"], "window": later["window"].view(np.int64)})
 
     found = save_table(docs.mapInArrow(search, schema), "repeat-candidates")
     shared = found.where("bucket is not null").select("bucket", "entries").groupBy("bucket")
-    return found.where("doc is not null").select("doc", "windows").union(shared.applyInArrow(across, "doc long, windows array<long>"))
+    settled = found.where("doc is not null").select("doc", F.explode("windows").alias("window"))
+    copies = settled.union(shared.applyInArrow(across, "doc long, window long"))
+    return save_table(copies.groupBy("doc").agg(F.collect_list("window").alias("windows")), "repeated-windows")
 
 
 def remove_repeats(docs: DataFrame, size: int = 13, row_bits: int = 28) -> DataFrame:
@@ -182,8 +184,7 @@ def remove_repeats(docs: DataFrame, size: int = 13, row_bits: int = 28) -> DataF
     are not read.
     """
     ranked = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"))
-    repeated = (repeated_windows(ranked.select("doc", "text"), size, row_bits)
-                .groupBy("doc").agg(F.flatten(F.collect_list("windows")).alias("windows")))
+    repeated = repeated_windows(ranked.select("doc", "text"), size, row_bits)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
