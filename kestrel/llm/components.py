@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from kestrel.sources.tables import save_table
 
+NODES_AT_ONCE = 1_000_000
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces a partition's links by as many or fewer that join each node to the smallest one it reaches there."""
+    """Replaces a partition's links by as many or fewer that join each node to the smallest one it reaches there.
+
+    It starts anew whenever it holds NODES_AT_ONCE nodes.
+    """
     parent: dict[int, int] = {}
 
     def top(v: int) -> int:
@@ -20,12 +24,17 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parent[v] = v = parent[parent[v]]
         return v
 
+    def joined() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(map(top, parent), pa.int64()), pa.array(parent, pa.int64())], ["a", "b"])
+
     for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
             a, b = top(parent.setdefault(a, a)), top(parent.setdefault(b, b))
             parent[max(a, b)] = min(a, b)
-    nodes = list(parent)
-    yield pa.RecordBatch.from_arrays([pa.array(map(top, nodes), pa.int64()), pa.array(nodes, pa.int64())], ["a", "b"])
+        if len(parent) >= NODES_AT_ONCE:
+            yield joined()
+            parent.clear()
+    yield joined()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -8,18 +8,20 @@ exceed what the remaining lengths allow.
 To spread that over a cluster without losing a link:
 
 1. Equal sets become one node.
-2. N-grams are ordered by how many documents have them, rare ones first. Two sets
-   that reach the threshold must share an n-gram among the first few of both, so
-   each set is entered under these. Sets that share an entry are linked as
-   candidates, first within a task, then across tasks.
-3. Connected candidates form a group. One member is compared with all the others;
-   only those that it does not reach are looked up in prefix trees, which hold
-   bounded blocks of the group's members.
+2. The order of hashes is cut into segments, more of them than the n-grams in
+   which two sets of the threshold can differ. Such sets are then equal in at
+   least one whole segment, so each set is entered under the hashes of its
+   segments. Sets that share an entry are candidates; chance hardly makes any,
+   as a segment holds several n-grams.
+3. Connected candidates form a group. Its members are stored in prefix trees of
+   bounded blocks and looked up in them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,8 @@ from kestrel.sources.tables import read_table, save_table
 
 BLOCK = 2000  # sets in one prefix tree
 ENTRY_BUCKETS_PER_ROW = 1 / 2000
-COUNTER_BITS = 23
+FREQUENT = 2 ** -18  # share of all n-grams from which on one counts as frequent
+COUNTED_AT_ONCE = 2_000_000
 _RUN = 16  # n-grams compared before the bound is checked again
 _ENTRIES = np.dtype([("key", "<u8"), ("node", "<i8")])
 
@@ -51,62 +54,81 @@ def set_digest(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-def document_frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """A rank for every slot of n-gram hashes that rises with the documents that have such an n-gram.
+def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """The ordered hashes of n-grams that make up about ``FREQUENT`` of all or more, so 1 / FREQUENT at most.
 
-    The counters are 2**COUNTER_BITS in all, however large the corpus is, and all
-    documents count. N-grams that share a slot share its rank: this blurs the order
-    a little, but it stays one order for all sets, which is all the join needs.
+    Each task counts a few million n-grams at a time and passes on those that reach
+    the share there. An n-gram close to the limit may be missed. That is harmless:
+    the table only says which segments tell texts apart well.
     """
-    block = 2 ** 16
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 ** COUNTER_BITS, np.uint16)
+        held = [np.zeros(0, np.uint64)]
         for batch in batches:
             for _, texts in text_slices(batch["text"]):
-                slots = np.concatenate([_slot(s) for s in shingle_sets(texts, size)])
-                slot, n = np.unique(slots, return_counts=True)
-                counts[slot] = np.minimum(counts[slot] + n, 2 ** 16 - 1)
-        parts = counts.reshape(-1, block)
-        used = np.flatnonzero(parts.any(axis=1))
-        packed = [pa.compress(parts[k].tobytes(), "zstd", asbytes=True) for k in used]
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(packed, pa.binary())], ["part", "counts"])
-
-    def total(table: pa.Table) -> pa.Table:
-        counts = np.zeros(block, np.uint64)
-        for part in table["counts"]:
-            counts += np.frombuffer(pa.decompress(part.as_buffer(), 2 * block, "zstd"), np.uint16)
-        ranks = (4 * np.log2(1 + counts)).astype(np.uint8)
-        return pa.table({"part": table["part"][:1], "ranks": pa.array([ranks.tobytes()], pa.binary())})
-
-    out = np.zeros((2 ** COUNTER_BITS // block, block), np.uint8)
-    summed = docs.select("text").mapInArrow(count, "part long, counts binary").groupBy("part")
-    ranked = save_table(summed.applyInArrow(total, "part long, ranks binary"), "ranks")
-    for row in ranked.collect():  # 2**COUNTER_BITS bytes at most
-        out[row["part"]] = np.frombuffer(row["ranks"], np.uint8)
-    return out.ravel()
-
-
-def _slot(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
-
-
-def set_entries(shingles: np.ndarray, percent: int, ranks: np.ndarray) -> np.ndarray:
-    """Keys under which a set is entered, for partners with a similarity of at least ``percent`` / 100.
-
-    A pair meets in the length band of its larger set. There, the larger set needs
-    its first n - ceil(p n) + 1 n-grams; a set from a lower band can only be the
-    smaller one, for which n - ceil(2 p n / (1 + p)) + 1 are enough.
+                held.append(shingle_hashes(word_hashes(texts, SPACED_WORDS)[0], size))  # runs across texts do no harm
+                if sum(map(len, held)) >= COUNTED_AT_ONCE:
+                    yield counted(np.concatenate(held))
+                    held = held[:1]
+        yield counted(np.concatenate(held))
+
+    def counted(shingles: np.ndarray) -> pa.RecordBatch:
+        found, n = np.unique(shingles, return_counts=True)
+        often = n >= max(2, len(shingles) * FREQUENT)
+        keys = pa.array([None, *found[often].view(np.int64).tolist()], pa.int64())
+        return pa.RecordBatch.from_arrays([keys, pa.array(np.append(len(shingles), n[often]))], ["shingle", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = save_table(counts, "shingle-counts")
+    total = counts.where("shingle is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= total * FREQUENT)).select("shingle").toArrow()
+    return np.sort(frequent["shingle"].to_numpy().view(np.uint64))
+
+
+@lru_cache
+def _bands() -> list[int]:
+    """The smallest set size of every size band; each band is half as wide again as the one before."""
+    starts = [1]
+    while starts[-1] < 2 ** 40:
+        starts.append(max(starts[-1] + 1, starts[-1] * 3 // 2))
+    return starts
+
+
+@lru_cache(maxsize=256)
+def _segments(band: int, percent: int) -> tuple[int, np.ndarray]:
+    """The largest size in a band, and where its segments of the hash order begin (but for the first)."""
+    largest = _bands()[band + 1] - 1
+    n = (2 * largest * (100 - percent) // (100 + percent) + 1) * 3 // 2 + 1
+    return largest, np.arange(1, n, dtype=np.uint64) * np.uint64(2 ** 64 // n)
+
+
+def set_entries(shingles: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """Keys under which an ordered set is entered, for partners with a similarity of at least ``percent`` / 100.
+
+    A pair meets in the size band of its larger set. Sets of n and k n-grams differ
+    in d = (n + k) (100 - p) / (100 + p) n-grams at most, so of s segments they have
+    s - d in common. Each set may therefore leave out s - d - 1 segments if both go
+    by the same order: those with the fewest n-grams that are not frequent go first.
     """
     n = len(shingles)
     if n * (100 - percent) < percent:
         return np.zeros(0, np.uint64)  # any difference is too much: only equal sets can be partners
-    ordered = shingles[np.argsort(ranks[_slot(shingles)], kind="stable")]
-    own, highest = n.bit_length(), (n * 100 // percent).bit_length()
-    keys = [ordered[: n + 1 - -(-percent * n // 100)] + np.uint64(own)]
-    if highest > own:
-        keys.append(ordered[: n + 1 - -(-2 * percent * n // (100 + percent))] + np.uint64(highest))
-    return mix(np.concatenate(keys))
+    rare = np.ones(n, bool)
+    if len(frequent):
+        rare = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] != shingles
+    n_rare = np.append(0, np.cumsum(rare))
+    sums = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))
+    keys, band, most = [], bisect_right(_bands(), n) - 1, n * 100 // percent
+    while _bands()[band] <= max(n, most):
+        largest, starts = _segments(band, percent)
+        ends = np.concatenate([[0], np.searchsorted(shingles, starts), [n]])
+        number = np.arange(len(ends) - 1, dtype=np.uint64) + np.uint64(band << 40)
+        key = mix(sums[ends[1:]] - sums[ends[:-1]] + mix(number))
+        strength = np.minimum(n_rare[ends[1:]] - n_rare[ends[:-1]], 15) * 16 + np.minimum(np.diff(ends), 15)
+        order = (strength.astype(np.uint64) << np.uint64(56)) | (key >> np.uint64(8))
+        needed = (n + min(most, largest)) * (100 - percent) // (100 + percent) + 1
+        keys.append(key[np.argpartition(order, len(key) - needed)[len(key) - needed:]])
+        band += 1
+    return np.concatenate(keys)
 
 
 def _link_runs(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +148,7 @@ def _link_runs(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _scan(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One pass over the texts: a row per document, candidate links, and entries to be compared across tasks."""
     n_buckets = max(16, int(docs.count() * ENTRY_BUCKETS_PER_ROW))
-    ranks = document_frequencies(docs, size)
+    frequent = frequent_shingles(docs, size)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +158,7 @@ def _scan(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 for shingles in shingle_sets(texts, size):
                     counts.append(len(shingles))
                     nodes.append(set_digest(shingles) if len(shingles) else None)
-                    keys = set_entries(shingles, percent, ranks)
+                    keys = set_entries(shingles, percent, frequent)
                     own = np.empty(len(keys), _ENTRIES)
                     own["key"], own["node"] = keys, nodes[-1] or 0
                     entries.append(own)
@@ -171,21 +193,20 @@ def _candidates(scanned: DataFrame) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``wanted(doc_id, ...)`` with the ordered shingles of each document as ``shingles``."""
+    """``wanted(node, doc_id, ...)`` with the ordered shingles of each node as ``shingles``, read from that document."""
     bitmap = key_bitmap(wanted.select(F.xxhash64("doc_id").alias("key")), "key")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["key"].to_numpy().view(np.uint64)
             batch = batch.filter(pa.array(in_bitmap(bitmap, keys)))
-            for first, texts in text_slices(batch["text"]):
-                sets = [s.view(np.int64) for s in shingle_sets(texts, size)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(texts)),
-                                                  pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+            for _, texts in text_slices(batch["text"]):
+                sets = {set_digest(s): s.view(np.int64) for s in shingle_sets(texts, size)}
+                yield pa.RecordBatch.from_arrays([pa.array(sets, pa.int64()), pa.array(sets.values(), pa.list_(pa.int64()))],
+                                                 ["node", "shingles"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = docs.withColumn("key", F.xxhash64("doc_id")).mapInArrow(collect, f"doc_id {id_type}, shingles array<long>")
-    return wanted.join(sets, "doc_id")
+    sets = docs.select("text", F.xxhash64("doc_id").alias("key")).mapInArrow(collect, "node long, shingles array<long>")
+    return wanted.join(sets, "node")
 
 
 class PrefixTree:
@@ -240,18 +261,16 @@ class PrefixTree:
 
 
 def _block_links(table: pa.Table, percent: int) -> pa.Table:
-    """Links that join the sets of one block's prefix tree with the probes looked up in it."""
-    nodes, probing, near = (np.array(table[c].to_pylist()) for c in ("node", "probing", "near"))
+    """Links found by looking the probes of a block up in the prefix tree of its stored sets, as few as connect them."""
+    nodes, label, stored, probing = (table[c].to_numpy() for c in ("node", "label", "stored", "probing"))
     lists = table["shingles"].combine_chunks()
     grams, inverse, n = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
     rank = np.empty(len(grams), np.int64)
     rank[np.lexsort((grams, -n))] = np.arange(len(grams))  # common n-grams first: long shared prefixes
     sets = [np.sort(s) for s in np.split(rank[inverse], np.cumsum(lists.value_lengths().to_numpy())[:-1])]
-    stored = np.flatnonzero(~probing)
+    stored = np.flatnonzero(stored)
     tree = PrefixTree([sets[i] for i in stored], len(grams), percent)
-    label = np.unique(nodes, return_inverse=True)[1]  # equal labels: known to be connected
-    if near.any():  # all these are linked with the member that the group was compared with
-        label[np.isin(label, label[near])] = label[near][0]
+    label = label.copy()  # equal labels: known to be connected
     links = []
     for i in np.flatnonzero(probing):
         similar = stored[tree.search(sets[i])]
@@ -263,27 +282,39 @@ def _block_links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _verified_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links that connect ``members(group, node, shingles)`` of a group exactly as all links of the threshold would."""
-    pivots = members.groupBy("group").agg(F.min("node").alias("node")).join(
-        members.select("node", F.col("shingles").alias("pivot_set")), "node").withColumnRenamed("node", "pivot")
-    shared = F.size(F.array_intersect("shingles", "pivot_set"))
-    union = F.size("shingles") + F.size("pivot_set") - shared
-    near = save_table(members.join(pivots, "group").select(
-        "group", "node", "pivot", (100 * shared >= percent * union).alias("near")), "compared")
-    blocks = near.groupBy("group").agg(
-        F.ceil(F.count("node") / BLOCK).alias("n_blocks"), F.count_if(~F.col("near")).alias("n_far"))
-    blocks = blocks.where("n_far > 0").withColumn("n_probes", F.ceil(F.col("n_far") / BLOCK))
-    split = near.join(blocks, "group").join(members.select("node", "shingles"), "node")
-    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))  # a member's block
-    stored = split.select("group", "node", "shingles", "near", F.lit(False).alias("probing"), own("n_blocks").alias("block"),
-                          F.explode(F.sequence(F.lit(0), F.col("n_probes") - 1)).alias("part"))
-    probes = split.where("not near").select(
-        "group", "node", "shingles", "near", F.lit(True).alias("probing"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"), own("n_probes").alias("part"))
-    found = stored.union(probes).groupBy("group", "block", "part").applyInArrow(
-        lambda table: _block_links(table, percent), "a long, b long")
-    return near.where("near").select(F.col("pivot").alias("a"), F.col("node").alias("b")).union(found)
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links that connect ``members(group, node, shingles)`` of a group exactly as all links of the threshold would.
+
+    A group of up to BLOCK sets is one prefix tree. In a larger one, every block has
+    its own tree, in which its members and the group's first set are looked up. What
+    this does not connect with the first set is then looked up in all blocks.
+    """
+    def search(placed: DataFrame) -> DataFrame:
+        wanted = placed.select("group", "block", "part", "node", "label", "stored", "probing", "shingles")
+        return wanted.groupBy("group", "block", "part").applyInArrow(lambda t: _block_links(t, percent), "a long, b long")
+
+    up_to = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    sizes = save_table(members.groupBy("group").agg(F.ceil(F.count("node") / BLOCK).alias("n_blocks"), F.min("node").alias("first")),
+                       "group-sizes")
+    blocks = F.when(F.col("node") == F.col("first"), up_to("n_blocks")).otherwise(F.array(own("n_blocks")))
+    placed = members.join(sizes, "group").select("*", F.explode(blocks).alias("block"), F.lit(0).alias("part"), F.lit(True).alias("probing"))
+    near = save_table(search(placed.select("*", F.col("node").alias("label"), F.lit(True).alias("stored"))), "block-links")
+    large = sizes.where("n_blocks > 1")
+    if large.isEmpty():
+        return near
+
+    labels = connected_components(near).withColumnRenamed("component", "label")
+    split = members.join(large, "group").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    firsts = split.where("node = first").select("group", F.col("label").alias("first_label"))
+    split = save_table(split.join(firsts, "group").withColumn("far", F.col("label") != F.col("first_label")), "split-groups")
+    far = split.where("far").groupBy("group").agg(F.ceil(F.count("node") / BLOCK).alias("n_parts"))
+    split = split.join(far, "group")
+    stored = split.select("*", own("n_blocks").alias("block"), F.explode(up_to("n_parts")).alias("part"),
+                          F.lit(True).alias("stored"), F.lit(False).alias("probing"))
+    probes = split.where("far").select("*", F.explode(up_to("n_blocks")).alias("block"), own("n_parts").alias("part"),
+                                       F.lit(False).alias("stored"), F.lit(True).alias("probing"))
+    return near.union(search(stored.unionByName(probes)))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -302,7 +333,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     first = save_table(rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "sets")
     groups = connected_components(_candidates(scanned)).withColumnRenamed("component", "group")
     members = save_table(_sets_of(docs, save_table(groups.join(first, "node"), "members"), size), "member-sets")
-    found = connected_components(_verified_links(members.select("group", "node", "shingles"), percent))
+    found = connected_components(_links(members.select("group", "node", "shingles"), percent))
     named = first.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(lowest, "component").select("node", "component_id")
