@@ -49,7 +49,14 @@ def range_bounds(df: DataFrame, split: Column, buckets: int) -> list:
     return sorted(set(q for q in qs if q is not None))
 
 
-def _bucket_of(split: Column, bounds: list) -> Column:
+def sampled_bounds(df: DataFrame, split: str, buckets: int = 64, per_bucket: int = 30) -> list:
+    """Cut points for a column of any ordered type, from a random sample of ``buckets * per_bucket`` rows."""
+    sample = df.where(F.col(split).isNotNull()).select(split).orderBy(F.rand()).limit(buckets * per_bucket)
+    return sorted({r[0] for r in sample.collect()})[per_bucket::per_bucket]
+
+
+def bucket_of(split: Column, bounds: list) -> Column:
+    """The number of ``bounds`` up to ``split``, so buckets follow its order."""
     if not bounds:
         return F.lit(0)
     arr = F.array(*[F.lit(b) for b in bounds])
@@ -66,7 +73,7 @@ def ordered_position(
     share a block, so ties in the ordering are resolved inside one block.
     """
     bounds = range_bounds(df, split, buckets)
-    blocked = df.withColumn("__blk", _bucket_of(split, bounds))
+    blocked = df.withColumn("__blk", bucket_of(split, bounds))
     inner = Window.partitionBy(*keys, "__blk").orderBy(*order)
     numbered = blocked.withColumn("__local", F.row_number().over(inner))
     counts = blocked.groupBy(*keys, "__blk").agg(F.count(F.lit(1)).alias("__n"))
@@ -81,7 +88,7 @@ def global_running_sum(df: DataFrame, order: str, value: str, name: str, buckets
                        inclusive: bool = False) -> DataFrame:
     """Running sum of ``value`` in ascending ``order`` over the whole table, computed block-wise."""
     bounds = range_bounds(df, F.col(order).cast("double"), buckets)
-    blocked = df.withColumn("__blk", _bucket_of(F.col(order).cast("double"), bounds))
+    blocked = df.withColumn("__blk", bucket_of(F.col(order).cast("double"), bounds))
     frame_end = Window.currentRow if inclusive else -1
     inner = Window.partitionBy("__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = blocked.withColumn("__local", F.coalesce(F.sum(value).over(inner), F.lit(0)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from kestrel.functions.columns import epoch_seconds_to_date, epoch_seconds_to_ntz, is_half_star
 from kestrel.operators import quality, windows
@@ -65,6 +65,22 @@ def ratings_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return save_table(clean, "ratings_clean")
 
 
+def ingest_rating_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The clean ratings of ``ratings_ingest`` from a log exported as CSV text with a header line.
+
+    The columns are ``user_id, movie_id, rating, ts`` in this order, whatever the
+    header calls them. Lines that don't fit their types are quarantined as
+    ``unreadable_line``, with their text.
+    """
+    schema = StructType([*RATINGS_SCHEMA, StructField("line", StringType())])
+    raw = (spark.read.schema(schema).option("columnNameOfCorruptRecord", "line")
+           .options(header=True, escape='"', nullValue="\0").csv(path))
+    valid, bad = quality.split_by_rules(raw, [("unreadable_line", F.col("line").isNotNull()), *rating_rules()])
+    save_table(bad, "ratings_csv_quarantine")
+    return save_table(latest_ratings(valid).select(
+        "user_id", "movie_id", "rating", epoch_seconds_to_ntz("ts").alias("rated_at")), "ratings_csv_clean")
+
+
 RATINGS_INGEST_SQL = """
 WITH v AS (SELECT * FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL
            AND rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2))
