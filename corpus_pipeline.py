@@ -50,9 +50,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes documents that contain a ten-word passage of the benchmark."""
-    _, found = decontaminate.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Removes documents that contain a ten-word passage of the benchmark, whatever their ids."""
+    key = F.xxhash64("text")
+    texts = docs.select(key.alias("doc_id"), "text")
+    _, found = decontaminate.find_contamination(texts, read_table(spark, tables_dir, "benchmark"))
+    leaked = found.select(F.col("doc_id").alias("leaked_key")).distinct()
+    return docs.join(leaked, key == F.col("leaked_key"), "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
