@@ -134,9 +134,11 @@ def contamination_report(docs: DataFrame, items: DataFrame, size: int = 10) -> D
     """Per document: its words, the words inside any occurrence of a window, and the items that occur.
 
     ``items_sha256`` is the hash of the item ids, sorted as strings and joined by
-    commas. Items without an id count for hit words but not as items.
+    commas. Items without an id count for hit words but not as items. Rows are told
+    apart by doc_id and text, so missing and repeated ids don't mix their results.
     """
-    documents, found = find_contamination(docs, items, size)
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    documents, found = find_contamination(docs.select(row.alias("doc_id"), "text"), items, size)
     found = save_table(found, "occurrences")
     hits = (found.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at"))
             .distinct().groupBy("doc_id").agg(F.count("at").alias("n_hit")))
@@ -145,7 +147,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, size: int = 10) -> D
     ids = F.coalesce("ids", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return (documents.join(hits, "doc_id", "left").join(named, "doc_id", "left")
-            .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
+            .select("doc_id.doc_id", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
                     F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated")))
 
 

@@ -4,6 +4,7 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.llm import decontaminate
 from kestrel.sources.tables import read_table, save_table
 
 
@@ -44,3 +45,15 @@ def test_rows_that_share_an_id(spark, sf):
     rows = [(1, a), (2, a), (2, other), (3, last), (3, last), (None, other), (None, "short")]
     kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), sf).collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (2, other), (3, last), (None, "short")]))
+
+
+def test_leaked_texts_go_whatever_their_ids(spark, sf):
+    leaked = read_table(spark, sf, "benchmark").where("size(split(text, ' ')) > 12").first()["text"]
+    # Made-up rows: ids are missing or shared with a clean text.
+    rows = [(1, "clean text"), (1, leaked), (None, f"before {leaked}"), (None, "clean as well"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, sf).collect()
+    assert sorted(str(r["text"]) for r in kept) == ["None", "clean as well", "clean text"]
+    report = {(r["doc_id"], r["n_words"]): r["contaminated"]
+              for r in decontaminate.contamination_report(docs, read_table(spark, sf, "benchmark")).collect()}
+    assert len(report) == 5 and sum(report.values()) == 2 and not report[1, 2] and not report[None, 0]
