@@ -9,7 +9,7 @@ per-range offsets, instead of sorting the whole pool in one task.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import seconds_between
@@ -185,3 +185,55 @@ SELECT pools.pool_id, pools.name, pools.stock, coalesce(a.n_requests, 0) AS n_re
        CASE WHEN pools.stock IS NOT NULL THEN greatest(coalesce(a.n_requests, 0) - pools.stock, 0) END AS unmet
 FROM pools LEFT JOIN a USING (pool_id)
 """
+
+
+def granted_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The requests that ``ticket_quota_batch`` grants, with the channel of their first delivery."""
+    raw = read_table(spark, tables, "requests").select("request_id", "received_at", "pool_id", "user_id", "channel", "ts")
+    return quota_allocate(first_arrivals(raw), read_table(spark, tables, "pools")).where("granted")
+
+
+def pool_group_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, sum, mean, minimum and maximum of the ticket prices paid, per pool and sales channel."""
+    # Counted before the prices are joined: a pool has one price, so its requests needn't be shuffled for it.
+    sold = granted_requests(spark, tables).groupBy("pool_id", "channel").agg(F.count("request_id").alias("n_tickets"))
+    price = F.col("price")
+    return sold.join(read_table(spark, tables, "pools").select("pool_id", "price"), "pool_id").select(
+        "pool_id", "channel", "n_tickets", (F.col("n_tickets") * price).alias("total_paid"),
+        price.alias("mean_price"), price.alias("min_price"), price.alias("max_price"))
+
+
+_GRANTED_CTE = """
+f AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn
+                                  FROM requests) WHERE rn = 1),
+p AS (SELECT f.*, row_number() OVER (PARTITION BY pool_id ORDER BY ts, request_id) AS position FROM f),
+g AS (SELECT p.*, pools.price FROM p JOIN pools USING (pool_id) WHERE position <= pools.stock)
+"""
+POOL_GROUP_STATS_SQL = f"""
+WITH {_GRANTED_CTE}
+SELECT pool_id, channel, count(*) AS n_tickets, sum(price) AS total_paid, avg(price) AS mean_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM g GROUP BY pool_id, channel
+"""
+
+
+def request_rank_streaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user, the runs of consecutive sale days with at least one granted ticket, the longest first."""
+    sales = granted_requests(spark, tables).where("user_id is not null").select("user_id", F.to_date("ts").alias("day"))
+    days = sales.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    by_day = Window.partitionBy("user_id").orderBy("day")  # a row for each day of the sale at most
+    runs = days.withColumn("run", F.date_sub("day", F.row_number().over(by_day))).groupBy("user_id", "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("n").alias("n_tickets"))
+    runs = runs.withColumn("n_days", F.datediff("last_day", "first_day") + 1)
+    ranked = windows.rank_in_group(runs, ["user_id"], [F.desc("n_days"), F.asc("first_day")], name="streak_rank")
+    return ranked.select("user_id", "first_day", "last_day", "n_days", "n_tickets", "streak_rank")
+
+
+REQUEST_RANK_STREAKS_SQL = f"""
+WITH {_GRANTED_CTE},
+d AS (SELECT user_id, CAST(ts AS DATE) AS day, count(*) AS n FROM g WHERE user_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run FROM d),
+s AS (SELECT user_id, min(day) AS first_day, max(day) AS last_day, CAST(max(day) - min(day) + 1 AS INTEGER) AS n_days,
+             sum(n)::BIGINT AS n_tickets FROM r GROUP BY user_id, run)
+SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_days DESC, first_day) AS INTEGER) AS streak_rank FROM s
+"""

@@ -12,6 +12,8 @@ ORACLES = [
     (tickets.pools_table_replace, tickets.POOLS_TABLE_REPLACE_SQL),
     (tickets.ticket_quota_stream, tickets.TICKET_QUOTA_STREAM_SQL),
     (tickets.pool_sellout_report, tickets.POOL_SELLOUT_REPORT_SQL),
+    (tickets.pool_group_stats, tickets.POOL_GROUP_STATS_SQL),
+    (tickets.request_rank_streaks, tickets.REQUEST_RANK_STREAKS_SQL),
 ]
 
 
