@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.columns import seconds_between
 from kestrel.operators import windows
 from kestrel.sources.tables import bounded_broadcast, read_table, run_folder, run_path
+from kestrel.streaming import demand
 
 POOL_ROW_LIMIT = 5_000_000
 LATE_AFTER_SECONDS = 60
@@ -237,3 +238,19 @@ s AS (SELECT user_id, min(day) AS first_day, max(day) AS last_day, CAST(max(day)
              sum(n)::BIGINT AS n_tickets FROM r GROUP BY user_id, run)
 SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_days DESC, first_day) AS INTEGER) AS streak_rank FROM s
 """
+
+
+def live_sale_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests and buyers per pool and hour, kept up to date from the request log read as a stream."""
+    root = run_path(spark, "sale_demand")
+    demand.follow_demand(spark, tables.rstrip("/"), root, file_glob="requests.parquet")
+    names = read_table(spark, tables, "pools").select("pool_id", F.col("name").alias("pool_name"))
+    return demand.read_demand(spark, root).join(names, "pool_id", "left").select(
+        "pool_id", "hour_start", "pool_name", "n_requests", "n_buyers")
+
+
+LIVE_SALE_DEMAND_SQL = """
+WITH d AS (SELECT pool_id, CAST(date_trunc('hour', ts) AS TIMESTAMP) AS hour_start,
+                  count(DISTINCT request_id) AS n_requests, count(DISTINCT user_id) AS n_buyers FROM requests GROUP BY ALL)
+SELECT pool_id, hour_start, pools.name AS pool_name, n_requests, n_buyers FROM d LEFT JOIN pools USING (pool_id)
+"""
