@@ -160,6 +160,23 @@ SURVIVORS_BY_PORT_SQL = "SELECT Embarked, count(PassengerId) AS count FROM passe
 SURVIVAL_FEATURES = ["Pclass", "sex_code", "Age", "Fare", "SibSp", "Parch", "name_length", "embarked_code"]
 
 
+def survival_features(passengers: DataFrame) -> DataFrame:
+    """The survival model's input columns; ``label`` is null where ``Survived`` is."""
+    doubles = {c: F.col(c).cast("double") for c in ("Age", "Fare")}
+    return feature_columns(passengers).withColumns(doubles | {"label": F.col("Survived").cast("double")})
+
+
+def survival_pipeline() -> Pipeline:
+    """Fills Age and Fare with the training rows' means, then a random forest of 20 trees, depth 5, 32 bins and Gini impurity."""
+    from pyspark.ml.feature import Imputer
+
+    return Pipeline(stages=[
+        Imputer(inputCols=["Age", "Fare"], outputCols=["Age", "Fare"], strategy="mean"),
+        VectorAssembler(inputCols=SURVIVAL_FEATURES, outputCol="features", handleInvalid="keep"),
+        models.forest(numTrees=20, maxDepth=5, maxBins=32, impurity="gini", seed=42, labelCol="label"),
+    ])
+
+
 def survival_model_report(spark: SparkSession, tables: str) -> DataFrame:
     """Random forest (20 trees, depth 5, 32 bins, Gini) on 80% of labelled passengers, scored on the rest.
 
@@ -167,18 +184,10 @@ def survival_model_report(spark: SparkSession, tables: str) -> DataFrame:
     training rows only). The fitted pipeline is saved and held-out accuracy and
     AUC are written to a metrics table.
     """
-    from pyspark.ml.feature import Imputer
-
-    p = feature_columns(read_table(spark, tables, "passengers").where(F.col("Survived").isNotNull()))
-    p = split_by_key(p, "PassengerId", 0.8).withColumn("label", F.col("Survived").cast("double"))
-    p = p.withColumn("Age", F.col("Age").cast("double")).withColumn("Fare", F.col("Fare").cast("double"))
+    p = survival_features(read_table(spark, tables, "passengers").where(F.col("Survived").isNotNull()))
+    p = split_by_key(p, "PassengerId", 0.8)
     train, test = p.where(F.col("split") == "train"), p.where(F.col("split") == "test")
-    pipe = Pipeline(stages=[
-        Imputer(inputCols=["Age", "Fare"], outputCols=["Age", "Fare"], strategy="mean"),
-        VectorAssembler(inputCols=SURVIVAL_FEATURES, outputCol="features", handleInvalid="keep"),
-        models.forest(numTrees=20, maxDepth=5, maxBins=32, impurity="gini", seed=42, labelCol="label"),
-    ])
-    model = pipe.fit(train)
+    model = survival_pipeline().fit(train)
     model.write().save(run_path(spark, "survival_model"))
     scored = model.transform(test).select(
         "PassengerId", "Survived", models.positive_probability().alias("probability"), "label",
@@ -188,3 +197,17 @@ def survival_model_report(spark: SparkSession, tables: str) -> DataFrame:
     auc = reports.roc_auc(scored, "Survived", "probability").first()["auc"]
     spark.createDataFrame([(acc, auc)], "accuracy double, auc double").write.parquet(run_path(spark, "survival_metrics"))
     return scored.select("PassengerId", "Survived", "prediction", "probability")
+
+
+def passenger_survival_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The survival model, trained on all labelled passengers, gives each one without a label a probability of survival.
+
+    Passengers with nulls are scored as well. Without any labelled passenger there is no model and no row.
+    """
+    p = survival_features(read_table(spark, tables, "passengers"))
+    labelled = p.where("label is not null")
+    if labelled.isEmpty():
+        return spark.createDataFrame([], "PassengerId long, prediction int, probability double")
+    scored = survival_pipeline().fit(labelled).transform(p.where("label is null"))
+    return scored.select("PassengerId", models.positive_probability().alias("probability")).select(
+        "PassengerId", (F.col("probability") >= 0.5).cast("int").alias("prediction"), "probability")

@@ -19,6 +19,19 @@ def test_survival_model_held_out(spark, sf):
     assert auc >= 0.7
 
 
+def test_unlabelled_passengers_are_all_scored(spark, sf, odd):
+    for tables in (sf, odd):
+        raw = spark.read.parquet(f"{tables}/passengers.parquet")
+        unlabelled = raw.where("Survived is null")
+        scored = passengers.passenger_survival_scores(spark, tables).cache()
+        assert scored.select("PassengerId").exceptAll(unlabelled.select("PassengerId")).count() == 0
+        assert scored.count() == unlabelled.count()
+        assert scored.where("probability between 0 and 1 and prediction = int(probability >= 0.5)").count() == scored.count()
+    ids = raw.select("PassengerId", "Sex").distinct()
+    means = {r["Sex"]: r["p"] for r in scored.join(ids, "PassengerId").groupBy("Sex").agg(F.avg("probability").alias("p")).collect()}
+    assert means["female"] > means["male"]
+
+
 def test_grid_search_shape(spark, sf):
     rows = census.income_grid_search(spark, sf).collect()
     assert len(rows) == 12 and sum(r["is_best"] for r in rows) == 1
