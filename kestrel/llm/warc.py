@@ -38,17 +38,19 @@ def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Adds ``refers_to`` to ``headers(page_id, payload_digest, payload_bytes, ...)``.
 
     Of records with equal payloads of at least ``min_bytes`` bytes, the one with
-    the largest page_id is the original (null); the others refer to it. Only
-    digests are shuffled, and the originals are combined before that.
+    the largest page_id is the original (null); the others refer to it, those
+    without a page_id too. Where no record of the payload has a page_id, all are
+    originals. Only digests are shuffled, and the originals are combined before that.
     """
     large = F.col("payload_bytes") >= min_bytes
     originals = headers.where(large).groupBy("payload_digest").agg(F.max("page_id").alias("original"))
     joined = headers.join(originals, "payload_digest", "left")
-    return joined.withColumn("refers_to", F.when(large & (F.col("page_id") != F.col("original")), F.col("original"))).drop("original")
+    return joined.withColumn("refers_to", F.when(large & ~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))).drop("original")
 
 
-def _record_id(page_id: Column) -> Column:
-    digits = F.md5(page_id.cast("string").cast("binary"))
+def _record_id(page_id: Column, captured_at: str) -> Column:
+    """An id from page, payload and time of capture: a page that is archived again gets another one."""
+    digits = F.md5(F.concat_ws(" ", page_id.cast("string"), F.col("payload_digest"), F.lit(captured_at)))
     parts = [F.substr(digits, F.lit(a), F.lit(n)) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
@@ -61,13 +63,13 @@ def warc_record(captured_at: str) -> Column:
     block = F.when(is_revisit, http).otherwise(F.concat(http, F.coalesce("html", F.lit(""))))
     fields = [
         ("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
-        ("WARC-Record-ID", _record_id(F.col("page_id"))),
+        ("WARC-Record-ID", _record_id(F.col("page_id"), captured_at)),
         ("WARC-Date", F.lit(captured_at)),
         ("WARC-Target-URI", F.regexp_replace("url", r"[\s\x00-\x1F]+", "%20")),
         ("X-Page-ID", F.col("page_id").cast("string")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         ("WARC-Profile", F.when(is_revisit, SAME_PAYLOAD)),
-        ("WARC-Refers-To", F.when(is_revisit, _record_id(F.col("refers_to")))),
+        ("WARC-Refers-To", F.when(is_revisit, _record_id(F.col("refers_to"), captured_at))),
         ("Content-Type", F.lit("application/http; msgtype=response")),
         ("Content-Length", F.octet_length(block).cast("string")),
     ]
@@ -78,13 +80,17 @@ def warc_record(captured_at: str) -> Column:
 def write_archives(pages: DataFrame, path: str, captured_at: str, min_bytes: int = 0) -> None:
     """Writes ``pages(page_id, url, html)`` to new archives under ``path``, each payload once.
 
-    A null page has an empty payload. Page ids are expected to be unique.
+    A null html is an empty payload. Every row gives one record, also without a
+    page_id or with a repeated one; rows that repeat an original are stored in
+    full again, under the same record id.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", "html", payload_digest(payload.cast("binary")).alias("payload_digest"),
                          F.octet_length(payload).cast("long").alias("payload_bytes"))
     headers = resolve_revisits(pages.select("page_id", "payload_digest", "payload_bytes"), min_bytes)
-    records = pages.join(headers.select("page_id", "refers_to"), "page_id").select(warc_record(captured_at).alias("value"))
+    headers = headers.select(F.col("page_id").alias("header_page"), F.col("payload_digest").alias("header_digest"), "refers_to").distinct()
+    own = F.col("page_id").eqNullSafe(F.col("header_page")) & (F.col("payload_digest") == F.col("header_digest"))
+    records = pages.join(headers, own).select(warc_record(captured_at).alias("value"))
     (records.write.option("lineSep", END_OF_RECORD).option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
@@ -136,7 +142,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
     seen = records.select("page_id", "record_id", "record_type", "refers_to_record", "payload_digest",
                           F.octet_length("payload").cast("long").alias("own_bytes"))
     originals = seen.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("bytes"))
+        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("bytes")).dropDuplicates(["refers_to_record"])
     return seen.join(originals, "refers_to_record", "left").select(
         "page_id", F.coalesce("bytes", "own_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
 

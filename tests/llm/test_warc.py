@@ -63,3 +63,22 @@ def test_no_pages(spark):
     path = run_path(spark, "warc-test")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path, "2026-11-01T00:00:00Z")
     assert warc.archived_pages(warc.read_archives(spark, path)).count() == 0
+
+
+def test_each_row_gives_one_record_whatever_its_page_id(spark):
+    rows = [(None, "<p>a</p>"), (None, "<p>a</p>"), (7, "<p>a</p>"), (7, "<p>a</p>"), (7, "<p>b</p>"), (3, "<p>a</p>"), (None, "<p>c</p>")]
+    path = run_path(spark, "warc-test")
+    warc.write_archives(spark.createDataFrame([(p, None, h) for p, h in rows], "page_id long, url string, html string"), path, "2026-11-01T00:00:00Z")
+    found = warc.archived_pages(warc.read_archives(spark, path)).collect()
+    assert sorted((str(r["page_id"]), r["record_type"], r["refers_to"] or 0) for r in found) == [
+        ("3", "revisit", 7), ("7", "response", 0), ("7", "response", 0), ("7", "response", 0),
+        ("None", "response", 0), ("None", "revisit", 7), ("None", "revisit", 7)]
+
+
+def test_archiving_again_gives_new_record_ids(spark):
+    pages, ids = spark.createDataFrame(PAGES, "page_id long, url string, html string"), []
+    for day in (1, 2):
+        path = run_path(spark, "warc-test")
+        warc.write_archives(pages, path, f"2026-11-0{day}T00:00:00Z")
+        ids += [r["record_id"] for r in warc.read_archives(spark, path).select("record_id").collect()]
+    assert len(set(ids)) == 2 * len(PAGES)
