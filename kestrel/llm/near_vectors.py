@@ -106,12 +106,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     least ``threshold``. ``component_id`` is the smallest vec_id reachable by
     links, ``kept`` marks that row. Vectors with a null label, null, zero, or with
     null or non-finite components are linked with nothing, and so are vectors of
-    different lengths. Equal vectors are compared once and counted as often as
+    different lengths. Rows without a vec_id are linked with nothing and kept. Equal vectors are compared once and counted as often as
     they occur. ``threshold`` must be above 0.
     """
     vec = F.col("embedding").cast("array<double>")
     finite = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = F.col("label").isNotNull() & finite & F.exists(vec, lambda x: x != 0)
+    sound = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists(vec, lambda x: x != 0)
     keys = [F.when(sound, F.xxhash64("label", "embedding", F.lit(seed))).alias(f"key{seed}") for seed in (1, 2)]
     keyed = vectors.select("vec_id", "label", vec.alias("vec"), *keys)
     same = keyed.where("key1 is not null").groupBy("key1", "key2").agg(
@@ -155,7 +155,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     component = F.coalesce("component_id", "vec_id")
     return keyed.select("vec_id", "key1", "key2").join(classes, ["key1", "key2"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"))
+        F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

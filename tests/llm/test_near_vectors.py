@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
 from kestrel.llm import near_vectors
@@ -52,3 +54,10 @@ def test_dropping_pairs_early_loses_none():
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     i, j = near_vectors.near_pairs(x, x, 0.93)
     assert set(zip(i.tolist(), j.tolist())) >= set(zip(*(a.tolist() for a in np.nonzero(x @ x.T >= 0.93))))
+
+
+def test_rows_without_an_id_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0], 0), (None, [1.0, 0.0], 0), (None, [0.0, 1.0], 0), (2, [1.0, 0.01], 0)]
+    found = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    counted = Counter(tuple(r) for r in found.collect())
+    assert counted == {(1, 1, 1, True): 1, (2, 1, 1, False): 1, (None, 0, None, True): 2}
