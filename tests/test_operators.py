@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import quality, recommend, reports
+from kestrel.operators.relational import band_join
 from kestrel.sources import files
 
 
@@ -158,3 +159,11 @@ def test_frequency_index_maps_and_joins_agree(spark):
     codes = {(r["u"], r["u_idx"]) for r in mapped.collect()}
     assert codes == {("b", 0), ("a", 1), ("c", 2)}
     assert {(r["v"], r["v_idx"]) for r in mapped.collect()} == {("y", 0), ("x", 1), (None, None)}
+
+
+def test_bands_of_any_width_hold_their_values(spark):
+    bands = [(-5, -1, "below"), (0, 0, "zero"), (1, 40, "wide"), (7, 9, "inner"), (None, 3, "open")]
+    rows = spark.createDataFrame([(v,) for v in [*range(-8, 45), None]], "v int")
+    found = band_join(rows, "v", spark.createDataFrame(bands, "low int, high int, name string")).select("v", "name").collect()
+    assert sorted(map(tuple, found)) == sorted((v, n) for v in range(-8, 45) for a, b, n in bands if a is not None and a <= v <= b)
+    assert band_join(rows, "v", spark.createDataFrame([], "low int, high int, name string")).count() == 0
