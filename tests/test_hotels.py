@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,27 @@ def test_blocked_top_k_equals_term_join(spark, sf):
 def test_terms_of_a_single_document_have_no_weight(spark):
     counts = spark.createDataFrame([(1, "pool", 2), (1, "spa", 1)], "hotel_id long, term string, count long")
     assert text.tfidf(counts, "hotel_id", 1).count() == 0
+
+
+def _random_weights(spark):
+    draw = random.Random(3)
+    docs = {i: {f"t{draw.randrange(12)}": draw.choice([0.5, 1.0]) for _ in range(4)} for i in range(60)}
+    weights = spark.createDataFrame([(i, t, w) for i, d in docs.items() for t, w in d.items()], "id long, term string, weight double")
+    return weights, {(a, b): sum(w * docs[b].get(t, 0) for t, w in docs[a].items()) for a in docs for b in docs}
+
+
+def test_pairs_over_a_threshold_across_blocks_equal_plain_loops(spark):
+    weights, scores = _random_weights(spark)
+    found = text.cosine_pairs_at_least(weights, "id", 1.5, block_rows=9).collect()
+    assert sorted(tuple(r) for r in found) == sorted((a, b, s) for (a, b), s in scores.items() if a < b and s >= 1.5)
+
+
+def test_best_matches_in_a_group_across_blocks_equal_plain_loops(spark):
+    weights, scores = _random_weights(spark)
+    docs = text.term_vectors(weights, "id").withColumn("part", F.col("id") % 3).localCheckpoint()
+    found = text.closest_matches(docs.where("id < 20"), docs.where("id >= 20"), 2, ["part"], block_rows=5).collect()
+    expected = []
+    for a in range(20):
+        near = sorted((-scores[a, b], b) for b in range(20, 60) if a % 3 == b % 3 and scores[a, b] > 0)[:2]
+        expected += [(a % 3, a, b, -s, rank) for rank, (s, b) in enumerate(near, 1)]
+    assert sorted(tuple(r) for r in found) == sorted(expected)
