@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import threading
+import time
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from kestrel.operators import reports
+from kestrel.operators import models, reports
 from kestrel.plans import articles, census, passengers, recommend
 from kestrel.plans.ratings import clean_ratings
 
@@ -76,3 +81,22 @@ def test_article_clusters_are_consistent(spark, sf):
     own = dist.join(clusters, "article_id").where(F.col("k") == F.col("cluster")).select("article_id", F.col("d").alias("own"))
     best = dist.groupBy("article_id").agg(F.min("d").alias("best"))
     assert own.join(best, "article_id").where(F.col("own") > F.col("best") + 1e-6).count() == 0
+
+
+def test_grid_points_fitted_at_once_keep_their_own_spark_properties(spark):
+    kept = []
+
+    class Probe(LogisticRegression):
+        def _fit(self, dataset):
+            name = str(threading.get_ident())
+            spark.sparkContext.setLocalProperty("probe", name)
+            time.sleep(0.3)
+            kept.append(spark.sparkContext.getLocalProperty("probe") == name)
+            return super()._fit(dataset)
+
+    rows = [(float(i % 7), float(i % 2), i // 2 % 2) for i in range(40)]
+    data = spark.createDataFrame(rows, "x double, label double, fold int")
+    grid = [{"regParam": r} for r in (0.0, 0.1, 0.2, 0.3)]
+    stages = [VectorAssembler(inputCols=["x"], outputCol="features")]
+    means, _ = models.grid_search_cv(data, stages, Probe(maxIter=2), grid, "fold", parallelism=4, folds=2)
+    assert len(means) == 4 and all(kept)
