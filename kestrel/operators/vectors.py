@@ -90,16 +90,49 @@ def _query_cells(queries: DataFrame, qvec: str, centers: DataFrame, radii: DataF
     return qc.withColumn("cell_rank", F.row_number().over(w)).drop("center")
 
 
-def _scan(qcells: DataFrame, qvec: str, corpus: DataFrame, vec: str, out_vec_dist: str = "distance") -> DataFrame:
-    joined = qcells.join(corpus, "cell")
-    return joined.select("query_id", "vec_id", squared_distance(F.col(qvec), F.col(vec)).alias(out_vec_dist))
+def _nearest_in_cells(qcells: DataFrame, qvec: str, corpus: DataFrame, vec: str, k: int, slice_rows: int = 20_000) -> DataFrame:
+    """``query_id, vec_id, distance``: for each query the k nearest vectors of every slice of the cells it is paired with.
+
+    A matrix product finds the vectors that can be among them, and only those are
+    measured exactly. Large cells are cut into slices of about ``slice_rows`` vectors.
+    """
+    sizes = corpus.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / slice_rows).cast("int").alias("slices"))
+    sizes = F.broadcast(sizes)  # one row per cell
+    left = qcells.select("query_id", F.col(qvec).alias("q"), "cell").join(sizes, "cell").select(
+        "query_id", "q", "cell", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    right = corpus.select("vec_id", F.col(vec).alias("v"), "cell").join(sizes, "cell").select(
+        "vec_id", "v", F.col("cell").alias("cell"), F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int").alias("slice"))
+
+    def nearest(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(queries) and len(vectors):
+            x, ids, take = np.stack(vectors["v"].to_numpy()), vectors["vec_id"].to_numpy(), min(k, len(vectors))
+            norms = (x * x).sum(axis=1)
+            rows = max(1, 4_000_000 // len(x))
+            for lo in range(0, len(queries), rows):
+                part = queries.iloc[lo:lo + rows]
+                q = np.stack(part["q"].to_numpy())
+                own = (q * q).sum(axis=1)[:, None]
+                near = own + norms - 2 * (q @ x.T)
+                slack = 1e-12 * (own + norms.max()) * x.shape[1]  # more than the product can be off
+                i, j = np.nonzero(near <= np.partition(near, take - 1, axis=1)[:, take - 1:take] + slack)
+                distance = np.zeros(len(i))
+                for d in range(x.shape[1]):
+                    distance += (q[i, d] - x[j, d]) ** 2
+                order = np.lexsort((ids[j], distance, i))
+                best = pd.DataFrame({"row": i, "query_id": part["query_id"].to_numpy()[i], "vec_id": ids[j], "distance": distance}).iloc[order]
+                found.append(best[best.groupby("row").cumcount() < k].drop(columns="row"))
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "distance": []})
+
+    return left.groupBy("cell", "slice").cogroup(right.groupBy("cell", "slice")).applyInPandas(
+        nearest, "query_id long, vec_id long, distance double")
 
 
 def probed_search(queries: DataFrame, qvec: str, assigned: DataFrame, vec: str, centers: DataFrame,
                   radii: DataFrame, k: int, nprobe: int) -> DataFrame:
     """Approximate search over each query's ``nprobe`` nearest cells; ranks by distance then vec_id."""
     qc = _query_cells(queries, qvec, centers, radii).where(F.col("cell_rank") <= nprobe)
-    scored = _scan(qc.select("query_id", qvec, "cell"), qvec, assigned.select("vec_id", vec, "cell"), vec)
+    scored = _nearest_in_cells(qc, qvec, assigned, vec, k)
     return top_k_per_group(scored, ["query_id"], [F.col("distance"), F.col("vec_id")], k)
 
 
@@ -108,13 +141,13 @@ def exact_search(queries: DataFrame, qvec: str, assigned: DataFrame, vec: str, c
     """Exact k nearest neighbours (squared L2), visiting only cells that can still hold a top-k vector."""
     qc = _query_cells(queries, qvec, centers, radii).cache()
     corpus = assigned.select("vec_id", vec, "cell")
-    first = _scan(qc.where(F.col("cell_rank") <= first_probe).select("query_id", qvec, "cell"), qvec, corpus, vec)
+    first = _nearest_in_cells(qc.where(F.col("cell_rank") <= first_probe), qvec, corpus, vec, k)
     top1 = top_k_per_group(first, ["query_id"], [F.col("distance"), F.col("vec_id")], k)
     kth = top1.groupBy("query_id").agg(F.max("distance").alias("dk"), F.count(F.lit(1)).alias("nk"))
     bound = F.greatest(F.col("qd") - F.coalesce(F.col("radius"), F.lit(0.0)), F.lit(0.0))
     rest = (qc.where(F.col("cell_rank") > first_probe).join(kth, "query_id", "left")
             .where(F.col("dk").isNull() | (F.col("nk") < k) | (bound * bound <= F.col("dk") * (1 + 1e-9) + 1e-12)))
-    second = _scan(rest.select("query_id", qvec, "cell"), qvec, corpus, vec)
+    second = _nearest_in_cells(rest, qvec, corpus, vec, k)
     both = first.unionByName(second)
     return top_k_per_group(both, ["query_id"], [F.col("distance"), F.col("vec_id")], k)
 

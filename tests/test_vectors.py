@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators.vectors import _nearest_in_cells
 from kestrel.plans import vectors
 from tests.oracle import assert_same_rows
 
@@ -58,3 +59,15 @@ def test_cells_assign_to_nearest(spark, sf):
     cells = vectors.vector_cells(spark, sf)
     assert cells.select("vec_id").distinct().count() == cells.count()
     assert cells.select("cell").distinct().count() <= 50
+
+
+def test_nearest_in_slices_of_a_cell_with_copies_equal_plain_loops(spark):
+    points = [(i, [float(i % 5), float(i % 7)], i % 2) for i in range(120)]  # every 35th is the same point
+    corpus = spark.createDataFrame(points, "vec_id long, vec array<double>, cell int")
+    queries = [(q, [q + 0.5, 3.0], cell) for q in range(4) for cell in (0, 1)]
+    found = _nearest_in_cells(spark.createDataFrame(queries, "query_id long, qvec array<double>, cell int"), "qvec", corpus, "vec", 6,
+                              slice_rows=13).collect()
+    for q, (x, y), _ in queries:
+        near = sorted((r["distance"], r["vec_id"]) for r in found if r["query_id"] == q)
+        assert near[:6] == sorted(((x - a) ** 2 + (y - b) ** 2, i) for i, (a, b), _ in points)[:6]
+        assert len(near) < len(points)
