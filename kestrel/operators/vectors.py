@@ -17,7 +17,6 @@ Every search is an equi-join of queries with corpus rows on the cell id:
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -28,9 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from kestrel.functions.columns import squared_distance
+from kestrel.operators.centers import settle_centers, start_centers
 from kestrel.operators.windows import top_k_per_group
 
 
+def _start(corpus: DataFrame, vec: str, k: int, seed: int) -> np.ndarray:
+    """Starting centres of the corpus vectors; one distinct vector is its own centre."""
+    distinct = corpus.select(vec).distinct()
+    n_distinct = distinct.limit(max(k, 2)).count()
+    if n_distinct < 2:
+        return np.array([r[vec] for r in distinct.collect()], float)
+    return start_centers(corpus, vec, max(1, min(k, n_distinct)), seed)
+
+
 def train_centers(corpus: DataFrame, vec: str, k: int, seed: int = 42, max_iter: int = 300) -> list[list[float]]:
     """k-means centres of the corpus vectors (fewer when there are fewer distinct vectors)."""
     feats = corpus.select(array_to_vector(F.col(vec)).alias("features"))
@@ -153,21 +162,21 @@ def exact_search(queries: DataFrame, qvec: str, assigned: DataFrame, vec: str, c
 
 
 def pq_train(residuals: DataFrame, res: str, dim: int, m: int = 8, bits: int = 8, seed: int = 42,
-             parallelism: int = 4) -> list[list[list[float]]]:
+             max_iter: int = 300) -> list[list[list[float]]]:
     """Per sub-space k-means codebooks (2^bits sub-centres, fewer if fewer distinct sub-vectors).
 
-    The m fits are independent Spark jobs and run from a few threads at once.
-    Each goes on until its centres stay where they are: the distances that codes
-    give are only as good as the codebooks.
+    All codebooks are fitted side by side, and go on until their centres stay
+    where they are: the distances that codes give are only as good as the codebooks.
     """
     step = dim // m
 
-    def fit(s: int) -> list[list[float]]:
-        sub = residuals.select(F.slice(F.col(res), s * step + 1, step).alias("v"))
-        return train_centers(sub, "v", 2 ** bits, seed=seed)
+    def start(s: int) -> np.ndarray:
+        return _start(residuals.select(F.slice(F.col(res), s * step + 1, step).alias("v")), "v", 2 ** bits, seed)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(fit, range(m)))
+    starts = [start(s) for s in range(m)]
+    if not len(starts[0]):  # no vectors
+        return [[] for _ in starts]
+    return [book.tolist() for book in settle_centers(residuals, res, [(s * step, c) for s, c in enumerate(starts)], max_iter)]
 
 
 def pq_encode(residuals: DataFrame, res: str, books: list[list[list[float]]]) -> Column:

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators.centers import settle_centers
 from kestrel.operators.vectors import _nearest_in_cells
 from kestrel.plans import vectors
 from tests.oracle import assert_same_rows
@@ -71,3 +73,26 @@ def test_nearest_in_slices_of_a_cell_with_copies_equal_plain_loops(spark):
         near = sorted((r["distance"], r["vec_id"]) for r in found if r["query_id"] == q)
         assert near[:6] == sorted(((x - a) ** 2 + (y - b) ** 2, i) for i, (a, b), _ in points)[:6]
         assert len(near) < len(points)
+
+
+def test_codebooks_settle_in_one_job_a_step(spark):
+    rows = [([float(i * 7 % 31), float(i * 5 % 17), float(i * 3 % 13), float(i % 11)],) for i in range(400)]
+    data = spark.createDataFrame(rows, "res array<double>").cache()
+    context = spark.sparkContext
+    context.setJobGroup("codebooks", "codebooks")
+    start = np.array([[0.0, 0.0], [9.0, 9.0], [30.0, 2.0]])
+    books = settle_centers(data, "res", [(0, start), (2, start)], max_iter=50)
+    jobs = len(context.statusTracker().getJobIdsForGroup("codebooks"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    steps = []
+    for first, book in zip((0, 2), books):
+        x, c, n = np.array([r[0][first:first + 2] for r in rows]), start, 0
+        while True:
+            near = ((x[:, None] - c) ** 2).sum(axis=2).argmin(axis=1)
+            new, n = np.array([x[near == k].mean(axis=0) if (near == k).any() else c[k] for k in range(3)]), n + 1
+            if np.allclose(new, c, rtol=0, atol=1e-12):
+                break
+            c = new
+        assert np.allclose(book, c)
+        steps.append(n)
+    assert jobs <= max(steps) + 1  # not one job for each codebook's step
