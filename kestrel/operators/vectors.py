@@ -20,8 +20,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -42,13 +40,8 @@ def _start(corpus: DataFrame, vec: str, k: int, seed: int) -> np.ndarray:
 
 def train_centers(corpus: DataFrame, vec: str, k: int, seed: int = 42, max_iter: int = 300) -> list[list[float]]:
     """k-means centres of the corpus vectors (fewer when there are fewer distinct vectors)."""
-    feats = corpus.select(array_to_vector(F.col(vec)).alias("features"))
-    distinct = corpus.select(vec).distinct()
-    n_distinct = distinct.limit(max(k, 2)).count()
-    if n_distinct < 2:  # one distinct vector (or none): it is its own centre
-        return [list(map(float, r[vec])) for r in distinct.collect()]
-    model = KMeans(k=max(1, min(k, n_distinct)), seed=seed, maxIter=max_iter, tol=0.0).fit(feats)
-    return [list(map(float, c)) for c in model.clusterCenters()]
+    start = _start(corpus, vec, k, seed)
+    return settle_centers(corpus, vec, [(0, start)], max_iter)[0].tolist() if len(start) else []
 
 
 def centers_table(spark, centers: list[list[float]], id_name: str = "cell", vec_name: str = "center") -> DataFrame:
