@@ -202,24 +202,53 @@ def pq_decode(codes: Column, cell_center: Column, books: list[list[list[float]]]
     return decode(codes, cell_center)
 
 
-def near_pairs(assigned: DataFrame, vec: str, centers: DataFrame, radii: DataFrame, max_sq: float) -> DataFrame:
+def near_pairs(assigned: DataFrame, vec: str, centers: DataFrame, radii: DataFrame, max_sq: float,
+               tile_rows: int = 4_000) -> DataFrame:
     """All unordered pairs (vec_id1 < vec_id2) with squared distance below ``max_sq``, exactly.
 
     A vector can only be that close to members of cells whose centre lies
-    within ``radius + sqrt(max_sq)`` of it, and only to members whose own
-    distance to that centre differs from its by less than ``sqrt(max_sq)``;
-    candidates are generated per (cell, distance band) with equi-joins.
+    within ``radius + sqrt(max_sq)`` of it. Each cell's visitors and members are
+    compared in tiles of about ``tile_rows`` by ``tile_rows``: a matrix product
+    finds the pairs that can be near, and only those are measured exactly.
     """
     eps = math.sqrt(max_sq)
-    members = assigned.select("vec_id", vec, "cell", F.floor(F.col("center_dist") / eps).cast("long").alias("band"))
-    probes = (assigned.select(F.col("vec_id").alias("a_id"), F.col(vec).alias("a_vec"))
+    assigned = assigned.where(F.col("vec_id").isNotNull())
+    members = assigned.select("vec_id", F.col(vec).alias("v"), "cell")
+    probes = (assigned.select("vec_id", F.col(vec).alias("v"))
               .crossJoin(F.broadcast(centers.join(radii, "cell"))))  # nlist centre rows, broadcast
-    probes = probes.withColumn("ad", F.sqrt(squared_distance(F.col("a_vec"), F.col("center"))))
-    probes = probes.where(F.col("ad") < F.col("radius") + eps).select(
-        "a_id", "a_vec", "cell", F.explode(F.array(*[F.floor(F.col("ad") / eps).cast("long") + d for d in (-1, 0, 1)]))
-        .alias("band"))
-    cand = probes.join(members, ["cell", "band"]).where(F.col("a_id") < F.col("vec_id"))
-    scored = cand.select(F.col("a_id").alias("vec_id1"), F.col("vec_id").alias("vec_id2"),
-                         squared_distance(F.col("a_vec"), F.col(vec)).alias("distance"))
-    # Each pair is produced once: from the smaller id's probe of the other's cell, in the other's single band.
-    return scored.where(F.col("distance") < max_sq)
+    probes = probes.where(F.sqrt(squared_distance(F.col("v"), F.col("center"))) < F.col("radius") + eps).select("vec_id", "v", "cell")
+
+    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own slice of the cell, once for every slice of the other side."""
+        mine = F.pmod(F.xxhash64("vec_id", "v"), F.col(own)).cast("int")
+        return side.join(F.broadcast(slices), "cell").select(
+            *[F.col(c).alias(c) for c in ("vec_id", "v", "cell")], mine.alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+
+    n = [side.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / tile_rows).cast("int").alias(name))
+         for side, name in ((probes, "row"), (members, "column"))]
+    slices = n[0].join(n[1], "cell")  # one row per cell
+
+    def near(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(left) and len(right):
+            x, y = np.stack(left["v"].to_numpy()), np.stack(right["v"].to_numpy())
+            x_ids, y_ids, norms = left["vec_id"].to_numpy(), right["vec_id"].to_numpy(), (y * y).sum(axis=1)
+            rows = max(1, 4_000_000 // len(y))
+            for lo in range(0, len(x), rows):
+                q = x[lo:lo + rows]
+                own = (q * q).sum(axis=1)[:, None]
+                slack = 1e-12 * (own + norms.max()) * x.shape[1]  # more than the product can be off
+                i, j = np.nonzero(own + norms - 2 * (q @ y.T) < max_sq + slack)
+                i += lo
+                i, j = i[x_ids[i] < y_ids[j]], j[x_ids[i] < y_ids[j]]
+                distance = np.zeros(len(i))
+                for d in range(x.shape[1]):
+                    distance += (x[i, d] - y[j, d]) ** 2
+                kept = distance < max_sq
+                found.append(pd.DataFrame({"vec_id1": x_ids[i[kept]], "vec_id2": y_ids[j[kept]], "distance": distance[kept]}))
+        return pd.concat(found) if found else pd.DataFrame({"vec_id1": [], "vec_id2": [], "distance": []})
+
+    # Each pair is found once: where the smaller id visits the other's cell.
+    tile = ["cell", "row", "column"]
+    return tiles(probes, "row", "column").groupBy(tile).cogroup(tiles(members, "column", "row").groupBy(tile)).applyInPandas(
+        near, "vec_id1 long, vec_id2 long, distance double")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators.centers import settle_centers
-from kestrel.operators.vectors import _nearest_in_cells
+from kestrel.operators.vectors import _nearest_in_cells, assign_cells, cell_radii, centers_table, near_pairs
 from kestrel.plans import vectors
 from tests.oracle import assert_same_rows
 
@@ -75,6 +75,15 @@ def test_nearest_in_slices_of_a_cell_with_copies_equal_plain_loops(spark):
         assert len(near) < len(points)
 
 
+def test_near_pairs_across_tiles_and_cells_equal_plain_loops(spark):
+    points = [(i, [i % 9 * 0.4, i % 5 * 0.7]) for i in range(60)]  # every 45th is the same point
+    centers = [[0.5, 1.0], [2.5, 1.0]]
+    cells = assign_cells(spark.createDataFrame(points, "vec_id long, vec array<double>"), "vec", centers)
+    found = near_pairs(cells, "vec", centers_table(spark, centers), cell_radii(cells), 0.5, tile_rows=7).collect()
+    square = {(a, b): (x - u) ** 2 + (y - v) ** 2 for a, (x, y) in points for b, (u, v) in points if a < b}
+    assert sorted(map(tuple, found)) == sorted((a, b, d) for (a, b), d in square.items() if d < 0.5)
+
+
 def test_codebooks_settle_in_one_job_a_step(spark):
     rows = [([float(i * 7 % 31), float(i * 5 % 17), float(i * 3 % 13), float(i % 11)],) for i in range(400)]
     data = spark.createDataFrame(rows, "res array<double>").cache()
