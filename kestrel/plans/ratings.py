@@ -7,6 +7,8 @@ recommender job; ``clean_ratings`` builds them as a lazy plan and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -50,9 +52,17 @@ def latest_ratings(valid: DataFrame) -> DataFrame:
                                   ["user_id", "movie_id"], ["ts", "rating"])
 
 
-def clean_ratings(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean ratings ``user_id, movie_id, rating, ts`` as a lazy plan."""
-    return latest_ratings(valid_ratings(read_ratings(spark, tables)))
+def clean_ratings(spark: SparkSession, tables: str, part_rows: int = 500_000) -> DataFrame:
+    """Clean ratings ``user_id, movie_id, rating, ts`` as a lazy plan.
+
+    A log of more than ``part_rows`` rows a core is dealt out by key in parts of
+    about that many rows, so a task's memory stays the same however long the log is.
+    """
+    valid = valid_ratings(read_ratings(spark, tables))
+    parts = math.ceil(read_ratings(spark, tables).count() / part_rows)
+    if parts > spark.sparkContext.defaultParallelism:
+        valid = valid.repartition(parts, "user_id", "movie_id")
+    return latest_ratings(valid)
 
 
 def ratings_ingest(spark: SparkSession, tables: str) -> DataFrame:

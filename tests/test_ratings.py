@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import movies, ratings
 from tests.oracle import assert_same_rows
@@ -59,3 +60,12 @@ def test_rules_formulas(spark, sf):
         assert abs(r["support"] - s) < 1e-12 and not set(a) & set(c)
         assert abs(r["confidence"] - s / sets[a]) < 1e-9
         assert abs(r["lift"] - s / sets[a] / sets[c]) < 1e-9 and r["lift"] >= 2
+
+
+def test_long_rating_logs_are_cleaned_in_parts_of_bounded_size(spark, tmp_path):
+    rows = [(u, m, 3.0 + v / 2, v) for u in range(100) for m in range(20) for v in range(2)]
+    spark.createDataFrame(rows, ratings.RATINGS_SCHEMA).write.parquet(f"{tmp_path}/ratings.parquet")
+    clean = ratings.clean_ratings(spark, str(tmp_path), part_rows=200)
+    sizes = clean.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 20 and max(r["count"] for r in sizes) < 200
+    assert sorted(map(tuple, clean.collect())) == [(u, m, 3.5, 1) for u in range(100) for m in range(20)]
