@@ -40,3 +40,7 @@ def test_validity_filter_reaches_the_scan(spark, sf):
 def test_top_k_uses_group_limit(spark, sf):
     plan = _plan(movies.most_rated_movies(spark, sf))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_genre_stats_join_each_rating_once(spark, sf):
+    assert "Expand" not in _plan(movies.genre_rating_stats(spark, sf))
