@@ -46,23 +46,24 @@ def valid_ratings(raw: DataFrame) -> DataFrame:
     return raw.where(ok)
 
 
-def latest_ratings(valid: DataFrame) -> DataFrame:
-    """One row per (user_id, movie_id): greatest ts, then greatest rating (exact repeats collapse)."""
+def latest_ratings(valid: DataFrame, n_rows: int = 0, part_rows: int = 500_000) -> DataFrame:
+    """One row per (user_id, movie_id): greatest ts, then greatest rating (exact repeats collapse).
+
+    A log of ``n_rows``, when these are more than ``part_rows`` a core, is dealt
+    out by key in parts of about that many rows, so a task's memory stays the
+    same however long the log is.
+    """
+    parts = math.ceil(n_rows / part_rows)
+    if parts > valid.sparkSession.sparkContext.defaultParallelism:
+        valid = valid.repartition(parts, "user_id", "movie_id")
     return windows.latest_per_key(valid.select("user_id", "movie_id", "rating", "ts"),
                                   ["user_id", "movie_id"], ["ts", "rating"])
 
 
 def clean_ratings(spark: SparkSession, tables: str, part_rows: int = 500_000) -> DataFrame:
-    """Clean ratings ``user_id, movie_id, rating, ts`` as a lazy plan.
-
-    A log of more than ``part_rows`` rows a core is dealt out by key in parts of
-    about that many rows, so a task's memory stays the same however long the log is.
-    """
-    valid = valid_ratings(read_ratings(spark, tables))
-    parts = math.ceil(read_ratings(spark, tables).count() / part_rows)
-    if parts > spark.sparkContext.defaultParallelism:
-        valid = valid.repartition(parts, "user_id", "movie_id")
-    return latest_ratings(valid)
+    """Clean ratings ``user_id, movie_id, rating, ts`` as a lazy plan."""
+    raw = read_ratings(spark, tables)
+    return latest_ratings(valid_ratings(raw), raw.count(), part_rows)
 
 
 def ratings_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,12 +71,12 @@ def ratings_ingest(spark: SparkSession, tables: str) -> DataFrame:
     raw = read_ratings(spark, tables)
     valid, bad = quality.split_by_rules(raw, rating_rules())
     save_table(bad, "ratings_quarantine")
-    clean = latest_ratings(valid).select(
+    clean = latest_ratings(valid, raw.count()).select(
         "user_id", "movie_id", "rating", epoch_seconds_to_ntz("ts").alias("rated_at"))
     return save_table(clean, "ratings_clean")
 
 
-def ingest_rating_csv(spark: SparkSession, path: str) -> DataFrame:
+def ingest_rating_csv(spark: SparkSession, path: str, part_rows: int = 500_000) -> DataFrame:
     """The clean ratings of ``ratings_ingest`` from a log exported as CSV text with a header line.
 
     The columns are ``user_id, movie_id, rating, ts`` in this order, whatever the
@@ -87,7 +88,7 @@ def ingest_rating_csv(spark: SparkSession, path: str) -> DataFrame:
            .options(header=True, escape='"', nullValue="\0").csv(path))
     valid, bad = quality.split_by_rules(raw, [("unreadable_line", F.col("line").isNotNull()), *rating_rules()])
     save_table(bad, "ratings_csv_quarantine")
-    return save_table(latest_ratings(valid).select(
+    return save_table(latest_ratings(valid, spark.read.text(path).count(), part_rows).select(
         "user_id", "movie_id", "rating", epoch_seconds_to_ntz("ts").alias("rated_at")), "ratings_csv_clean")
 
 

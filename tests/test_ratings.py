@@ -69,3 +69,12 @@ def test_long_rating_logs_are_cleaned_in_parts_of_bounded_size(spark, tmp_path):
     sizes = clean.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 20 and max(r["count"] for r in sizes) < 200
     assert sorted(map(tuple, clean.collect())) == [(u, m, 3.5, 1) for u in range(100) for m in range(20)]
+
+
+def test_long_csv_logs_are_cleaned_in_parts_of_bounded_size(spark, tmp_path):
+    rows = [(u, m, 3.0 + v / 2, v) for u in range(100) for m in range(20) for v in range(2)]
+    spark.createDataFrame(rows, ratings.RATINGS_SCHEMA).write.csv(f"{tmp_path}/log", header=True)
+    clean = ratings.ingest_rating_csv(spark, f"{tmp_path}/log", part_rows=200)
+    sizes = clean.groupBy(F.input_file_name()).count().collect()
+    assert len(sizes) > 16 and max(r["count"] for r in sizes) < 200
+    assert sorted(r[:3] for r in clean.collect()) == [(u, m, 3.5) for u in range(100) for m in range(20)]
